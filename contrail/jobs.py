@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contrail.operators import quality
+from contrail.plans import audits as au
 from contrail.plans import flights as fl
+from contrail.plans import reports as rp
 from contrail.sources.tables import read_input
 
 
@@ -52,3 +55,106 @@ def flight_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contrail.operators.dedup import drop_exact_repeats
 
     return drop_exact_repeats(_t(spark, tables_dir, "flights"), "FLIGHT_ID")
+
+
+# -- flight reports -----------------------------------------------------------
+
+def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.current_records(_t(spark, tables_dir, "flights"))
+
+
+def airline_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly on-time performance per carrier."""
+    return rp.airline_monthly_performance(_current(spark, tables_dir))
+
+
+def airport_departure_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure punctuality per origin airport."""
+    return rp.airport_departure_performance(_current(spark, tables_dir))
+
+
+def route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delay, elapsed time and distance per directed route."""
+    return rp.route_performance(_current(spark, tables_dir))
+
+
+def delay_cause_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes per carrier by cause."""
+    return rp.delay_cause_totals(_current(spark, tables_dir))
+
+
+def cancellation_reasons_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellations per month and reason with their share of the month."""
+    return rp.cancellation_reasons_by_month(_current(spark, tables_dir))
+
+
+def departure_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean departure delay by weekday and scheduled hour."""
+    return rp.departure_hour_profile(_current(spark, tables_dir))
+
+
+def worst_routes_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten routes with the worst mean arrival delay."""
+    return rp.worst_routes_top_k(_current(spark, tables_dir))
+
+
+def aircraft_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive legs of each aircraft and day."""
+    return rp.aircraft_turnarounds(_current(spark, tables_dir))
+
+
+def airport_rolling_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day rolling departure volume and delay per origin airport."""
+    return rp.airport_rolling_delay(_current(spark, tables_dir))
+
+
+def airline_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily carrier rank by on-time share."""
+    return rp.airline_daily_rank(_current(spark, tables_dir))
+
+
+# -- profiling and audits -------------------------------------------------------
+
+def null_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL actual departure and arrival times before cleaning."""
+    return quality.null_group_count(_t(spark, tables_dir, "flights"),
+                                    ["DEPARTURE_TIME", "ARRIVAL_TIME"])
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs per column of the raw flights table."""
+    return quality.column_null_profile(_t(spark, tables_dir, "flights"))
+
+
+def clock_conversion_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every packed clock value with its minutes and label."""
+    return au.clock_conversion_check(_t(spark, tables_dir, "flights"))
+
+
+def unmatched_dimension_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes that make silver rows miss the fact."""
+    return au.unmatched_dimension_codes(
+        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"),
+        _t(spark, tables_dir, "airports"))
+
+
+def dimension_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or unnormalised lookup codes."""
+    return au.dimension_code_audit(_t(spark, tables_dir, "airlines"),
+                                   _t(spark, tables_dir, "airports"))
+
+
+def orphan_status_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status reports that cannot be applied to any flight."""
+    return au.orphan_status_reports(_t(spark, tables_dir, "flights"),
+                                    _t(spark, tables_dir, "flight_updates"))
+
+
+def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns changed by corrected re-deliveries."""
+    return au.correction_audit(_t(spark, tables_dir, "flights"))
+
+
+def airport_change_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conflicting airport changes at one instant."""
+    return au.airport_change_conflicts(_t(spark, tables_dir, "airport_changes"))

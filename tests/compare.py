@@ -34,8 +34,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "isoformat") and hasattr(v, "year") and not hasattr(v, "hour"):
-        return pd.Timestamp(v).to_pydatetime().date()
+    if hasattr(v, "isoformat") and hasattr(v, "year"):
+        return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     return v
 
 

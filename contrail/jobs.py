@@ -8,6 +8,7 @@ under the shared checkpoint folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import quality
 from contrail.plans import audits as au
@@ -158,3 +159,95 @@ def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def airport_change_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conflicting airport changes at one instant."""
     return au.airport_change_conflicts(_t(spark, tables_dir, "airport_changes"))
+
+
+# -- versioned tables -----------------------------------------------------------
+
+def _warehouse(spark: SparkSession, name: str):
+    from contrail.plans.pipeline import Warehouse
+    from contrail.session import work_dir
+
+    return Warehouse(spark, work_dir(spark, name))
+
+
+def _bronze_and_silver(spark: SparkSession, tables_dir: str, name: str):
+    from contrail.plans.pipeline import build_silver_versions, land_bronze
+
+    wh = _warehouse(spark, name)
+    land_bronze(wh.flights_bronze, _t(spark, tables_dir, "flights"), ["MONTH"])
+    build_silver_versions(wh.flights_bronze, wh.flights_silver)
+    return wh
+
+
+def silver_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver flights (version 2 of the stored silver table)."""
+    from contrail.plans.pipeline import SILVER_LABELLED
+
+    wh = _bronze_and_silver(spark, tables_dir, "silver_flights")
+    return wh.flights_silver.read(SILVER_LABELLED)
+
+
+def table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded writes of the bronze and silver flights tables, newest first."""
+    from contrail.plans.pipeline import history_rows
+
+    wh = _bronze_and_silver(spark, tables_dir, "table_history")
+    return history_rows("flights_bronze", wh.flights_bronze).unionByName(
+        history_rows("flights_silver", wh.flights_silver)
+    ).orderBy(F.col("TABLE_NAME"), F.col("VERSION").desc())
+
+
+def version_as_of(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
+    """The stored silver flights table as it was at ``version``."""
+    wh = _bronze_and_silver(spark, tables_dir, "version_as_of")
+    return wh.flights_silver.read(version)
+
+
+def delete_flights_where(spark: SparkSession, tables_dir: str,
+                         predicate: str = "DEPARTURE_TIME > 1200") -> DataFrame:
+    """Delete rows matching a SQL predicate from a versioned flights table (new version)."""
+    from contrail.plans.pipeline import land_bronze
+
+    table = land_bronze(_warehouse(spark, "delete_flights_where").flights_bronze,
+                        _t(spark, tables_dir, "flights"), ["MONTH"])
+    table.delete_where(F.expr(predicate))
+    return table.read()
+
+
+def retract_source_file(spark: SparkSession, tables_dir: str, source_file: str) -> DataFrame:
+    """Withdraw every row delivered in ``source_file`` from the versioned bronze flights."""
+    from contrail.plans.pipeline import land_bronze
+
+    table = land_bronze(_warehouse(spark, "retract_source_file").flights_bronze,
+                        _t(spark, tables_dir, "flights"), ["MONTH"])
+    table.delete_where(F.col("SOURCE_FILE") == F.lit(source_file))
+    return table.read()
+
+
+# -- status reports -------------------------------------------------------------
+
+def flight_updates_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest status report per flight."""
+    from contrail.plans.status import latest_reports
+
+    return latest_reports(_t(spark, tables_dir, "flight_updates"))
+
+
+def flight_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with the latest status reports merged in, stored as a new version."""
+    from contrail.plans.pipeline import land_bronze
+    from contrail.plans.status import status_upsert
+
+    table = land_bronze(_warehouse(spark, "flight_status_upsert").flights_bronze,
+                        _t(spark, tables_dir, "flights"), ["MONTH"])
+    merged = status_upsert(table.read(), _t(spark, tables_dir, "flight_updates"))
+    table.write_version(merged, "MERGE", ["MONTH"], read_version=table.latest_version())
+    return table.read()
+
+
+def merge_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row of the status upsert labelled update, insert or untouched."""
+    from contrail.plans.status import status_change_classes
+
+    return status_change_classes(_t(spark, tables_dir, "flights"),
+                                 _t(spark, tables_dir, "flight_updates"))

@@ -251,3 +251,41 @@ def merge_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return status_change_classes(_t(spark, tables_dir, "flights"),
                                  _t(spark, tables_dir, "flight_updates"))
+
+
+# -- airport dimension over time ------------------------------------------------
+
+AS_OF_INSTANT = "2025-07-01 00:00:00"
+
+
+def dim_airports_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport dimension with type-2 history from the change feed."""
+    from contrail.plans.airports import dim_airports_scd2 as build
+
+    return build(_t(spark, tables_dir, "airports"), _t(spark, tables_dir, "airport_changes"))
+
+
+def airport_dimension_as_of(spark: SparkSession, tables_dir: str,
+                            instant: str = AS_OF_INSTANT) -> DataFrame:
+    """The airport dimension as it was valid at ``instant``."""
+    import datetime as dt
+
+    from contrail.plans.airports import dimension_as_of
+
+    return dimension_as_of(dim_airports_scd2(spark, tables_dir),
+                           dt.datetime.fromisoformat(instant))
+
+
+def fact_point_in_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport keys valid on each silver flight's date."""
+    from contrail.plans.airports import point_in_time_keys
+
+    return point_in_time_keys(_t(spark, tables_dir, "flights"),
+                              dim_airports_scd2(spark, tables_dir))
+
+
+def stable_airport_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport keys extended to newly opened airports without renumbering."""
+    from contrail.plans.airports import stable_airport_keys as build
+
+    return build(_t(spark, tables_dir, "airports"), _t(spark, tables_dir, "airport_changes"))

@@ -289,3 +289,37 @@ def stable_airport_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contrail.plans.airports import stable_airport_keys as build
 
     return build(_t(spark, tables_dir, "airports"), _t(spark, tables_dir, "airport_changes"))
+
+
+# -- raw CSV lines --------------------------------------------------------------
+
+def csv_ingest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flight rows parsed from raw delivered CSV lines."""
+    from contrail.sources.csv_lines import parse_lines
+
+    return parse_lines(_t(spark, tables_dir, "flight_csv_lines"))
+
+
+def csv_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed CSV lines set aside with a reason; well-formed rows stored as bronze."""
+    from contrail.sources.csv_lines import load_with_quarantine
+
+    wh = _warehouse(spark, "csv_line_quarantine")
+    return load_with_quarantine(spark, _t(spark, tables_dir, "flight_csv_lines"), wh.root)
+
+
+def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header drift, byte-order marks and repeated headers per delivered file."""
+    from contrail.sources.csv_lines import header_report
+
+    return header_report(_t(spark, tables_dir, "flight_csv_lines"))
+
+
+def flight_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights failing clock, weekday or code rules, with reasons; clean rows stored apart."""
+    from contrail.plans.audits import split_valid_rows
+
+    wh = _warehouse(spark, "flight_row_validation")
+    return split_valid_rows(
+        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"),
+        _t(spark, tables_dir, "airports"), wh.root)

@@ -224,3 +224,18 @@ NULL_GROUP_COUNT_SQL = (
     "WHERE DEPARTURE_TIME IS NULL GROUP BY DEPARTURE_TIME UNION ALL "
     "SELECT 'ARRIVAL_TIME', count(*) FROM flights WHERE ARRIVAL_TIME IS NULL GROUP BY ARRIVAL_TIME"
 )
+
+
+def split_valid_rows(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
+                     root: str) -> DataFrame:
+    """Store rows passing every rule in ``<root>/clean`` and failing rows with REASONS in
+    ``<root>/quarantine``; return the stored quarantine rows (FLIGHT_ID, REASONS)."""
+    spark = flights.sparkSession
+    checked = flight_row_checks(flights, airlines, airports).persist()
+    try:
+        checked.where(F.size("REASONS") == 0).drop("REASONS").write.mode("overwrite").parquet(
+            f"{root}/clean")
+        checked.where(F.size("REASONS") > 0).write.mode("overwrite").parquet(f"{root}/quarantine")
+    finally:
+        checked.unpersist()
+    return spark.read.parquet(f"{root}/quarantine").select("FLIGHT_ID", "REASONS")

@@ -85,3 +85,15 @@ def history_rows(name: str, table: VersionedTable) -> DataFrame:
         F.col("operation").alias("OPERATION"), F.col("num_rows").alias("NUM_ROWS"),
         F.col("written_at").alias("WRITTEN_AT"),
     )
+
+
+# Reference SQL (DuckDB dialect): silver version 1 holds the flights rows with
+# both actual clock times, with the flights columns only.
+SILVER_VERSION_ONE_SQL = (
+    "SELECT * FROM flights WHERE DEPARTURE_TIME IS NOT NULL AND ARRIVAL_TIME IS NOT NULL"
+)
+
+# Deleting DEPARTURE_TIME > 1200 keeps rows where the predicate is FALSE or NULL.
+DELETE_LATE_DEPARTURES_SQL = (
+    "SELECT * FROM flights WHERE NOT coalesce(DEPARTURE_TIME > 1200, false)"
+)

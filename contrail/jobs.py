@@ -323,3 +323,76 @@ def flight_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_valid_rows(
         _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"),
         _t(spark, tables_dir, "airports"), wh.root)
+
+
+# -- network and approximate summaries ------------------------------------------
+
+def route_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected parts of the flown route network."""
+    from contrail.plans import network
+
+    return network.route_network_components(_current(spark, tables_dir))
+
+
+def airport_hub_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted PageRank of airports in the flown network."""
+    from contrail.plans import network
+
+    return network.airport_hub_rank(_current(spark, tables_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate arrival-delay percentiles per carrier."""
+    from contrail.plans import network
+
+    return network.approx_delay_quantiles(_current(spark, tables_dir))
+
+
+def approx_distinct_tails_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct aircraft per origin airport."""
+    from contrail.plans import network
+
+    return network.approx_distinct_tails(_t(spark, tables_dir, "flights"))
+
+
+# -- CSV ingestion and stored tables --------------------------------------------
+
+def flights_csv_to_bronze(spark: SparkSession, csv_path: str, root: str) -> DataFrame:
+    """Land delivered flight CSV files as bronze under ``root`` and read it back."""
+    from contrail.plans.pipeline import Warehouse, ingest_flights_csv
+
+    return ingest_flights_csv(Warehouse(spark, root), csv_path).read()
+
+
+def lookups_csv_to_bronze(spark: SparkSession, airlines_csv: str, airports_csv: str,
+                          root: str) -> DataFrame:
+    """Land airline and airport CSV files as bronze lookups under ``root``."""
+    from contrail.plans.pipeline import Warehouse, ingest_lookups_csv
+
+    return ingest_lookups_csv(Warehouse(spark, root), airlines_csv, airports_csv)
+
+
+def flights_parquet_table(spark: SparkSession, csv_path: str, database: str,
+                          location: str) -> DataFrame:
+    """External Parquet flights table at ``location``, registered as ``database.flights_parquet``."""
+    from contrail.plans.pipeline import Warehouse
+    from contrail.plans.pipeline import flights_parquet_table as build
+
+    return build(Warehouse(spark, location), csv_path, database, location)
+
+
+def format_row_counts(spark: SparkSession, csv_path: str, database: str, root: str) -> DataFrame:
+    """Flight counts of the CSV copy, the Parquet table and the versioned bronze table."""
+    from contrail.plans.pipeline import Warehouse
+    from contrail.plans.pipeline import format_row_counts as build
+
+    return build(Warehouse(spark, root), csv_path, database, f"{root}/flights_parquet")
+
+
+def partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, files and bytes per month of the stored bronze flights."""
+    from contrail.plans.pipeline import bronze_partition_inventory, land_bronze
+
+    wh = _warehouse(spark, "partition_inventory")
+    land_bronze(wh.flights_bronze, _t(spark, tables_dir, "flights"), ["MONTH"])
+    return bronze_partition_inventory(wh.flights_bronze)

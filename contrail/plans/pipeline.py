@@ -97,3 +97,68 @@ SILVER_VERSION_ONE_SQL = (
 DELETE_LATE_DEPARTURES_SQL = (
     "SELECT * FROM flights WHERE NOT coalesce(DEPARTURE_TIME > 1200, false)"
 )
+
+
+def ingest_flights_csv(wh: Warehouse, csv_path: str) -> VersionedTable:
+    """Land delivered flight CSV files unchanged as bronze, partitioned by month.
+
+    Created only if absent: once bronze exists, new files are ignored.
+    """
+    from contrail.schema import FLIGHTS_SCHEMA_DDL
+    from contrail.sources.csv_files import read_csv
+
+    table = wh.flights_bronze
+    if not table.exists():
+        land_bronze(table, read_csv(wh.spark, csv_path, FLIGHTS_SCHEMA_DDL), ["MONTH"])
+    return table
+
+
+def ingest_lookups_csv(wh: Warehouse, airlines_path: str, airports_path: str) -> DataFrame:
+    """Land the airline and airport CSV files unchanged as unpartitioned bronze tables.
+
+    Returns one row per table with the number of rows stored.
+    """
+    from contrail.schema import AIRLINES_SCHEMA_DDL, AIRPORTS_SCHEMA_DDL
+    from contrail.sources.csv_files import read_csv
+
+    out = []
+    for name, table, path, ddl in [
+        ("airlines_bronze", wh.airlines_bronze, airlines_path, AIRLINES_SCHEMA_DDL),
+        ("airports_bronze", wh.airports_bronze, airports_path, AIRPORTS_SCHEMA_DDL),
+    ]:
+        if not table.exists():
+            land_bronze(table, read_csv(wh.spark, path, ddl))
+        out.append((name, int(table.entry(0)["num_rows"])))
+    return wh.spark.createDataFrame(out, "TABLE_NAME string, NUM_ROWS bigint")
+
+
+def flights_parquet_table(wh: Warehouse, csv_path: str, database: str, location: str) -> DataFrame:
+    """Register flights read from CSV as an external Parquet table partitioned by month."""
+    from contrail.schema import FLIGHTS_SCHEMA_DDL
+    from contrail.sources.csv_files import read_csv
+    from contrail.sources.tables import create_parquet_table
+
+    return create_parquet_table(wh.spark, read_csv(wh.spark, csv_path, FLIGHTS_SCHEMA_DDL),
+                                database, "flights_parquet", location, ["MONTH"])
+
+
+def format_row_counts(wh: Warehouse, csv_path: str, database: str, location: str) -> DataFrame:
+    """Row counts of the raw CSV copy, the Parquet table and the versioned bronze table."""
+    from contrail.operators.quality import row_count
+    from contrail.schema import FLIGHTS_SCHEMA_DDL
+    from contrail.sources.csv_files import read_csv
+
+    csv = read_csv(wh.spark, csv_path, FLIGHTS_SCHEMA_DDL)
+    parquet = flights_parquet_table(wh, csv_path, database, location)
+    bronze = ingest_flights_csv(wh, csv_path).read()
+    return (row_count(csv).select(F.lit("csv").alias("FORMAT"), "NUM_ROWS")
+            .unionByName(row_count(parquet).select(F.lit("parquet").alias("FORMAT"), "NUM_ROWS"))
+            .unionByName(row_count(bronze).select(F.lit("versioned").alias("FORMAT"), "NUM_ROWS")))
+
+
+def bronze_partition_inventory(bronze: VersionedTable) -> DataFrame:
+    """Rows, files and bytes per month partition of the stored bronze flights."""
+    from contrail.sources.tables import partition_inventory
+
+    return partition_inventory(bronze.read(with_file_metadata=True), ["MONTH"]).select(
+        F.col("MONTH").cast("int").alias("MONTH"), "NUM_ROWS", "NUM_FILES", "NUM_BYTES")

@@ -92,8 +92,12 @@ class VersionedTable:
         raise VersionError(f"{self.root} has no version {version}")
 
     # -- reading -----------------------------------------------------------
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows and schema of one version (the latest by default)."""
+    def read(self, version: int | None = None, with_file_metadata: bool = False) -> DataFrame:
+        """The rows and schema of one version (the latest by default).
+
+        With ``with_file_metadata`` the file source's hidden ``_metadata``
+        column (file path, size, ...) is kept as a last column.
+        """
         e = self.entry(version)
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))
         parts = list(e["partition_by"] or [])
@@ -107,7 +111,10 @@ class VersionedTable:
             df = reader.option("basePath", self.root).parquet(*paths)
         else:
             df = reader.parquet(*paths)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+        if with_file_metadata:
+            cols.append(F.col("_metadata"))
+        return df.select(*cols)
 
     # -- writing -----------------------------------------------------------
     def _commit(self, version, operation, read_version, num_rows, schema, partition_by, paths,

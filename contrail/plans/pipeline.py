@@ -162,3 +162,110 @@ def bronze_partition_inventory(bronze: VersionedTable) -> DataFrame:
 
     return partition_inventory(bronze.read(with_file_metadata=True), ["MONTH"]).select(
         F.col("MONTH").cast("int").alias("MONTH"), "NUM_ROWS", "NUM_FILES", "NUM_BYTES")
+
+
+# -- the full refresh -----------------------------------------------------------
+
+def refresh_star(wh: Warehouse, flights_csv: str, airlines_csv: str, airports_csv: str,
+                 stop_after: str | None = None) -> VersionedTable:
+    """CSV files to bronze, silver and the gold star schema, storing every table.
+
+    Bronze and silver steps are create-if-absent or version-checked, so they
+    resume where a stopped run left off; the two dimensions and the fact are
+    replaced together on every run, the fact being joined to the dimensions
+    just stored. ``stop_after`` names a step to stop after (for restarts).
+    """
+    steps = [
+        ("flights_bronze", lambda: ingest_flights_csv(wh, flights_csv)),
+        ("lookups_bronze", lambda: ingest_lookups_csv(wh, airlines_csv, airports_csv)),
+        ("flights_silver", lambda: build_silver_versions(wh.flights_bronze, wh.flights_silver)),
+        ("airlines_dim", lambda: replace_table(
+            wh.table("airlines_dim"), fl.dim_airlines(wh.airlines_bronze.read()))),
+        ("airports_dim", lambda: replace_table(
+            wh.table("airports_dim"), fl.dim_airports(wh.airports_bronze.read()))),
+        ("flights_fact", lambda: replace_table(wh.table("flights_fact"), fl.build_fact(
+            wh.flights_silver.read(SILVER_LABELLED), wh.table("airports_dim").read(),
+            wh.table("airlines_dim").read()))),
+    ]
+    for name, step in steps:
+        step()
+        if name == stop_after:
+            break
+    return wh.table("flights_fact")
+
+
+# -- incremental appends --------------------------------------------------------
+
+def _mark(table: VersionedTable):
+    """The RECEIVED_AT high-water mark recorded with a table's latest version."""
+    import datetime as dt
+
+    if not table.exists():
+        return None
+    note = table.entry()["note"]
+    return dt.datetime.fromisoformat(note) if note else None
+
+
+def _commit_append(table: VersionedTable, rows: DataFrame, mark, partition_by) -> None:
+    note = mark.isoformat() if mark else None
+    if not table.exists():
+        table.write_version(rows, "CREATE", partition_by, note=note)
+    else:
+        table.append(rows, note=note)
+
+
+def append_new_flights(wh: Warehouse, arrived: DataFrame, airlines: DataFrame,
+                       airports: DataFrame, stop_after_silver: bool = False) -> VersionedTable:
+    """Extend silver and the fact with the flights received since the last run.
+
+    Each table records, in the commit row of every version it writes, the
+    largest RECEIVED_AT it has taken in. A run reads only rows above that
+    mark; the fact takes its new rows from silver above the fact's own mark,
+    so a run that stopped between the two appends finishes on the next run
+    without adding anything twice. Dimensions are built once and kept.
+    """
+    silver, fact = wh.table("flights_silver_incr"), wh.table("flights_fact_incr")
+    dims = {"airlines_dim": lambda: fl.dim_airlines(airlines),
+            "airports_dim": lambda: fl.dim_airports(airports)}
+    for name, build in dims.items():
+        if not wh.table(name).exists():
+            wh.table(name).create(build(), operation="CREATE")
+
+    mark = _mark(silver)
+    fresh = arrived if mark is None else arrived.where(F.col("RECEIVED_AT") > F.lit(mark))
+    new_mark = fresh.agg(F.max("RECEIVED_AT")).first()[0]
+    if new_mark is not None:
+        _commit_append(silver, fl.build_silver(fresh), new_mark, ["MONTH"])
+    if stop_after_silver or not silver.exists():
+        return fact
+
+    fact_mark = _mark(fact)
+    silver_mark = _mark(silver)
+    if fact_mark is None or (silver_mark is not None and silver_mark > fact_mark):
+        pending = silver.read()
+        if fact_mark is not None:
+            pending = pending.where(F.col("RECEIVED_AT") > F.lit(fact_mark))
+        keyed = fl.build_fact(pending, wh.table("airports_dim").read(),
+                              wh.table("airlines_dim").read())
+        _commit_append(fact, keyed, silver_mark, ())
+    return fact
+
+
+# -- late rows ------------------------------------------------------------------
+
+def fold_late_rows(silver: VersionedTable, late_flights: DataFrame) -> VersionedTable:
+    """Add late-arriving flights to a month-partitioned silver table.
+
+    Only the months that receive rows are rewritten (their stored rows plus
+    the new silver rows, read with partition pruning); the other months keep
+    their files. The months touched are collected to the driver, at most
+    one value per month partition.
+    """
+    new_rows = fl.build_silver(late_flights)
+    months = [r[0] for r in new_rows.select("MONTH").distinct().collect()]
+    if not months:
+        return silver
+    current = silver.read()
+    touched = current.where(F.col("MONTH").isin(months)).unionByName(new_rows)
+    silver.rebuild_partitions(touched, [{"MONTH": m} for m in months])
+    return silver

@@ -396,3 +396,13 @@ def partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "partition_inventory")
     land_bronze(wh.flights_bronze, _t(spark, tables_dir, "flights"), ["MONTH"])
     return bronze_partition_inventory(wh.flights_bronze)
+
+
+# -- late-arrival model ---------------------------------------------------------
+
+def arrival_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out flights scored by a late-arrival model trained on earlier months."""
+    from contrail.plans.delay_model import train_and_score
+
+    _, scored = train_and_score(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+    return scored

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,19 +49,23 @@ def training_rows(flights: DataFrame, airports: DataFrame) -> DataFrame:
                       F.col("lon").alias("ORIGIN_LON"))
     d = coords.select(F.col("IATA_CODE").alias("_d"), F.col("lat").alias("DEST_LAT"),
                       F.col("lon").alias("DEST_LON"))
-    return (rows.join(o, F.col("ORIGIN_AIRPORT") == F.col("_o"), "left")
-            .join(d, F.col("DESTINATION_AIRPORT") == F.col("_d"), "left").drop("_o", "_d"))
+    joined = (rows.join(o, F.col("ORIGIN_AIRPORT") == F.col("_o"), "left")
+              .join(d, F.col("DESTINATION_AIRPORT") == F.col("_d"), "left").drop("_o", "_d"))
+    # Missing numbers become 0 with an indicator, so the model can tell them apart.
+    return joined.withColumns({
+        **{f"{c}_f": F.coalesce(F.col(c), F.lit(0.0)) for c in NUMERIC},
+        **{f"{c}_missing": F.col(c).isNull().cast("double") for c in NUMERIC},
+    })
 
 
 def pipeline() -> Pipeline:
-    imputed = [f"{c}_f" for c in NUMERIC]
+    numeric = [f"{c}_f" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC]
     stages = [
-        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
         StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                       outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep"),
-        VectorAssembler(inputCols=imputed + [f"{c}_v" for c in CATEGORICAL],
+        VectorAssembler(inputCols=numeric + [f"{c}_v" for c in CATEGORICAL],
                         outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
                            elasticNetParam=0.0, standardization=True),

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,19 @@ class VersionedTable:
         return df.select(*cols)
 
     # -- writing -----------------------------------------------------------
+    def _count_written(self, folder: str, schema: T.StructType, partition_by) -> int:
+        """Rows in a freshly written folder, counted from its Parquet files.
+
+        A count reads no column data, only row-group metadata.
+        """
+        data_cols = [f for f in schema.fields if f.name not in set(partition_by)]
+        if not data_cols:
+            data_cols = schema.fields
+        reader = self.spark.read.schema(T.StructType(data_cols[:1]))
+        if partition_by:
+            reader = reader.option("recursiveFileLookup", "true")
+        return int(reader.parquet(f"{self.root}/{folder}").count())
+
     def _commit(self, version, operation, read_version, num_rows, schema, partition_by, paths,
                 note=None) -> int:
         prior = self._entries()
@@ -142,13 +155,11 @@ class VersionedTable:
         version = (self.latest_version() if self.exists() else None)
         version = 0 if version is None else version + 1
         folder = f"v={version}"
-        obs = Observation()
-        counted = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        writer = _balanced(counted, partition_by).write.mode("overwrite")
+        writer = _balanced(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{folder}")
-        num_rows = int(obs.get["n"])
+        num_rows = self._count_written(folder, df.schema, partition_by)
         return self._commit(version, operation, read_version, num_rows, df.schema, partition_by,
                             [folder], note)
 
@@ -178,13 +189,11 @@ class VersionedTable:
         version = e["version"] + 1
         folder = f"v={version}"
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        obs = Observation()
-        counted = aligned.observe(obs, F.count(F.lit(1)).alias("n"))
-        writer = _balanced(counted, parts).write.mode("overwrite")
+        writer = _balanced(aligned, parts).write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.root}/{folder}")
-        added = int(obs.get["n"])
+        added = self._count_written(folder, schema, parts)
         return self._commit(version, "APPEND", e["version"], e["num_rows"] + added, schema,
                             parts, list(e["paths"]) + [folder], note)
 
@@ -203,9 +212,7 @@ class VersionedTable:
         version = e["version"] + 1
         folder = f"v={version}"
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        obs = Observation()
-        counted = aligned.observe(obs, F.count(F.lit(1)).alias("n"))
-        _balanced(counted, parts).write.mode("overwrite").partitionBy(*parts).parquet(
+        _balanced(aligned, parts).write.mode("overwrite").partitionBy(*parts).parquet(
             f"{self.root}/{folder}"
         )
         touched_dirs = {"/".join(f"{k}={p[k]}" for k in parts) for p in touched}
@@ -216,7 +223,8 @@ class VersionedTable:
             ~_in_partitions(parts, touched)
         ).count() if kept else 0
         return self._commit(version, "REPLACE PARTITIONS", e["version"],
-                            kept_rows + int(obs.get["n"]), schema, parts, kept + written)
+                            kept_rows + self._count_written(folder, schema, parts), schema,
+                            parts, kept + written)
 
 
 def _in_partitions(parts: list[str], touched: list[dict]):

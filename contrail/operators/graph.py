@@ -10,14 +10,12 @@ convergence number per check reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import materialize
 
 
-CONVERGENCE_CHECK_EVERY = 5
-
 
 def _keep(df: DataFrame, iteration: int, previous: DataFrame | None) -> DataFrame:
     """Keep an iteration's result as a reliable checkpoint.
@@ -57,39 +55,57 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels.select(F.col("node"), F.col("label").alias("component"))
 
 
+def _pagerank_step(scores: DataFrame, links: DataFrame, nodes: DataFrame, n: int,
+                   damping: float) -> DataFrame:
+    """One power-iteration step; reads ``scores`` once so steps can be chained.
+
+    A node without out-links matches no link row and sends its whole score
+    to the NULL group, whose total is the dangling mass S. Every node gets a
+    zero row so nodes without in-links still appear; S is spread with a
+    window over the N node rows.
+    """
+    sent = scores.join(links, scores.node == links.a, "left").select(
+        F.col("b").alias("node"), (F.col("score") * F.coalesce(F.col("p"), F.lit(1.0))).alias("c"))
+    received = sent.unionByName(nodes.select("node", F.lit(0.0).alias("c"))).groupBy("node").agg(
+        F.sum("c").alias("inflow"))
+    dangling_mass = F.sum(F.when(F.col("node").isNull(), F.col("inflow"))).over(Window.partitionBy())
+    return received.select("node", "inflow", F.coalesce(dangling_mass, F.lit(0.0)).alias("S")).where(
+        F.col("node").isNotNull()).select(
+        "node", (F.lit((1 - damping) / n) + F.lit(damping) * (
+            F.col("inflow") + F.col("S") / F.lit(n))).alias("score"))
+
+
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
                       weight: str = "weight", damping: float = 0.85,
-                      tolerance: float = 1e-11, max_iterations: int = 500) -> DataFrame:
+                      tolerance: float = 1e-11, max_iterations: int = 1000,
+                      block: int = 10) -> DataFrame:
     """(node, score): PageRank with edge weights; dangling mass spread evenly; scores sum to 1.
 
     score(b) = (1 - d)/N + d * (sum_a score(a) * w(a, b) / W(a) + S/N), with
     W(a) the out-weight of a and S the total score of nodes without out-edges.
+    Steps run in blocks of ``block``: each block is one chained plan, then a
+    checkpoint and a convergence test (L1 change over the block).
     """
     w = edges.groupBy(F.col(src).alias("a"), F.col(dst).alias("b")).agg(
         F.sum(weight).cast("double").alias("w"))
     out = w.groupBy("a").agg(F.sum("w").alias("out_w"))
     links = materialize(w.join(out, "a").select("a", "b", (F.col("w") / F.col("out_w")).alias("p")))
-    nodes = w.select(F.col("a").alias("node")).unionByName(w.select(F.col("b").alias("node"))).distinct()
-    nodes = materialize(nodes.join(out.withColumnRenamed("a", "node"), "node", "left").select(
-        "node", F.col("out_w").isNull().alias("dangling")))
+    nodes = materialize(w.select(F.col("a").alias("node"))
+                        .unionByName(w.select(F.col("b").alias("node"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    scores = materialize(nodes.select("node", "dangling", F.lit(1.0 / n).alias("score")))
-    kept = None
-    for i in range(1, max_iterations + 1):
-        spread = links.join(scores.select(F.col("node").alias("a"), "score"), "a").groupBy(
-            F.col("b").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
-        dangling_mass = scores.agg(
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("S"))
-        nxt = scores.join(spread, "node", "left").crossJoin(F.broadcast(dangling_mass)).select(
-            "node", "dangling", F.col("score").alias("_old"),
-            (F.lit((1 - damping) / n) + F.lit(damping) * (
-                F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("S") / F.lit(n))).alias("score"))
-        kept = _keep(nxt, i, kept)
-        scores = kept.drop("_old")
-        if i % CONVERGENCE_CHECK_EVERY == 0 or i == max_iterations:
-            delta = kept.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-            if delta is not None and delta < tolerance:
-                break
-    return scores.select("node", "score")
+    prev = materialize(nodes.select("node", F.lit(1.0 / n).alias("score")))
+    done = 0
+    while done < max_iterations:
+        cur = prev
+        for _ in range(min(block, max_iterations - done)):
+            cur = _pagerank_step(cur, links, nodes, n, damping)
+            done += 1
+        cur = materialize(cur)
+        delta = cur.alias("c").join(prev.alias("p"), "node").agg(
+            F.sum(F.abs(F.col("c.score") - F.col("p.score")))).first()[0]
+        prev = cur
+        if delta is not None and delta < tolerance:
+            break
+    return prev

@@ -60,58 +60,71 @@ def flight_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- flight reports -----------------------------------------------------------
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.current_records(_t(spark, tables_dir, "flights"))
+def _current(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Current flight records carrying only ``columns`` besides the key."""
+    return fl.current_records(_t(spark, tables_dir, "flights"), columns)
 
 
 def airline_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly on-time performance per carrier."""
-    return rp.airline_monthly_performance(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["CANCELLED", "DIVERTED", "ARRIVAL_DELAY"])
+    return rp.airline_monthly_performance(current)
 
 
 def airport_departure_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure punctuality per origin airport."""
-    return rp.airport_departure_performance(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["DEPARTURE_TIME", "DEPARTURE_DELAY"])
+    return rp.airport_departure_performance(current)
 
 
 def route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, delay, elapsed time and distance per directed route."""
-    return rp.route_performance(_current(spark, tables_dir))
+    current = _current(spark, tables_dir,
+                       ["DESTINATION_AIRPORT", "ARRIVAL_DELAY", "ELAPSED_TIME", "DISTANCE"])
+    return rp.route_performance(current)
 
 
 def delay_cause_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay minutes per carrier by cause."""
-    return rp.delay_cause_totals(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, list(rp.DELAY_CAUSES.values()))
+    return rp.delay_cause_totals(current)
 
 
 def cancellation_reasons_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellations per month and reason with their share of the month."""
-    return rp.cancellation_reasons_by_month(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["CANCELLED", "CANCELLATION_REASON"])
+    return rp.cancellation_reasons_by_month(current)
 
 
 def departure_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean departure delay by weekday and scheduled hour."""
-    return rp.departure_hour_profile(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["DAY_OF_WEEK", "DEPARTURE_DELAY"])
+    return rp.departure_hour_profile(current)
 
 
 def worst_routes_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten routes with the worst mean arrival delay."""
-    return rp.worst_routes_top_k(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["DESTINATION_AIRPORT", "ARRIVAL_DELAY"])
+    return rp.worst_routes_top_k(current)
 
 
 def aircraft_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive legs of each aircraft and day."""
-    return rp.aircraft_turnarounds(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["TAIL_NUMBER", "CANCELLED", "SCHEDULED_ARRIVAL",
+                                           "DEPARTURE_DELAY", "ARRIVAL_DELAY"])
+    return rp.aircraft_turnarounds(current)
 
 
 def airport_rolling_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seven-day rolling departure volume and delay per origin airport."""
-    return rp.airport_rolling_delay(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["DEPARTURE_DELAY"])
+    return rp.airport_rolling_delay(current)
 
 
 def airline_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily carrier rank by on-time share."""
-    return rp.airline_daily_rank(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["ARRIVAL_DELAY"])
+    return rp.airline_daily_rank(current)
 
 
 # -- profiling and audits -------------------------------------------------------
@@ -331,21 +344,24 @@ def route_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected parts of the flown route network."""
     from contrail.plans import network
 
-    return network.route_network_components(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["DESTINATION_AIRPORT", "CANCELLED"])
+    return network.route_network_components(current)
 
 
 def airport_hub_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted PageRank of airports in the flown network."""
     from contrail.plans import network
 
-    return network.airport_hub_rank(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["DESTINATION_AIRPORT", "CANCELLED"])
+    return network.airport_hub_rank(current)
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate arrival-delay percentiles per carrier."""
     from contrail.plans import network
 
-    return network.approx_delay_quantiles(_current(spark, tables_dir))
+    current = _current(spark, tables_dir, ["ARRIVAL_DELAY"])
+    return network.approx_delay_quantiles(current)
 
 
 def approx_distinct_tails_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,8 +16,16 @@ from contrail.operators.keys import build_dimension, lookup_key
 from contrail.schema import AIRPORT_ATTRIBUTES, FACT_FLIGHT_COLUMNS, LABELLED_CLOCKS, NATURAL_KEY
 
 
-def current_records(flights: DataFrame) -> DataFrame:
-    """One row per natural flight key: the latest delivery (RECEIVED_AT, then FLIGHT_ID)."""
+def current_records(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per natural flight key: the latest delivery (RECEIVED_AT, then FLIGHT_ID).
+
+    ``columns`` limits the other columns carried: Spark cannot prune fields
+    of the aggregate that picks the latest row, so callers that need few
+    columns should name them to keep the scan narrow.
+    """
+    if columns is not None:
+        keep = [*NATURAL_KEY, "RECEIVED_AT", "FLIGHT_ID"]
+        flights = flights.select(*keep, *[c for c in columns if c not in keep])
     return latest_per_key(flights, NATURAL_KEY, ["RECEIVED_AT", "FLIGHT_ID"])
 
 

@@ -39,8 +39,10 @@ def create_parquet_table(
     if not _has_data(spark, location):
         writer = df.write.mode("ignore")
         if partition_by:
-            df = df.repartition(*partition_by)
-            writer = df.write.mode("ignore").partitionBy(*partition_by)
+            # Group rows by partition value without capping parallelism at the
+            # number of values: adaptive execution splits large partitions.
+            writer = df.hint("rebalance", *partition_by).write.mode("ignore").partitionBy(
+                *partition_by)
         writer.parquet(location)
     if not spark.catalog.tableExists(name):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)

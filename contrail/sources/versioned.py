@@ -1,7 +1,7 @@
 """Versioned tables: numbered Parquet versions plus an append-only history.
 
 A table lives in one folder. Each write job stores its full result (or, for
-partition rebuilds, only the partitions it changes) in ``v=<n>/`` and then
+partition rebuilds, only the partitions it changes) in ``contrail_version=<n>/`` and then
 appends one row to ``_history/``. A version is readable only once its history
 row exists, so a job stopped half way leaves an unlisted folder that the next
 write of that version replaces. Older versions are never modified, which
@@ -36,6 +36,11 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+# Folder key of a version's data; partition discovery reads it as a column,
+# which is dropped again, so it must not be a name a table would use.
+VERSION_KEY = "contrail_version"
+
+
 class VersionError(ValueError):
     """Raised for a version that was never written or a table without history."""
 
@@ -102,11 +107,14 @@ class VersionedTable:
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))
         parts = list(e["partition_by"] or [])
         reader = self.spark.read.schema(
-            T.StructType(schema.fields + [T.StructField("v", T.IntegerType())])
+            T.StructType(schema.fields + [T.StructField(VERSION_KEY, T.IntegerType())])
             if parts
             else schema
         )
         paths = [f"{self.root}/{p}" for p in e["paths"]]
+        if not paths:
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("_metadata", F.lit(None)) if with_file_metadata else empty
         if parts:
             df = reader.option("basePath", self.root).parquet(*paths)
         else:
@@ -154,7 +162,7 @@ class VersionedTable:
         """Store ``df`` in full as the next version and record it."""
         version = (self.latest_version() if self.exists() else None)
         version = 0 if version is None else version + 1
-        folder = f"v={version}"
+        folder = f"{VERSION_KEY}={version}"
         writer = _balanced(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -175,11 +183,26 @@ class VersionedTable:
         return self.write_version(df, "REPLACE", partition_by, read_version)
 
     def delete_where(self, predicate) -> int:
-        """Remove rows whose predicate is TRUE; FALSE and NULL rows stay."""
+        """Remove rows whose predicate is TRUE; FALSE and NULL rows stay.
+
+        On a partitioned table only the partitions holding matching rows are
+        rewritten (found with one filtered scan; at most one row per
+        partition value reaches the driver); the others keep their files.
+        A delete that matches nothing still records a new version.
+        """
         e = self.entry()
+        parts = list(e["partition_by"] or [])
         current = self.read()
-        kept = current.where(~F.coalesce(predicate, F.lit(False)))
-        return self.write_version(kept, "DELETE", e["partition_by"] or (), e["version"])
+        matches = F.coalesce(predicate, F.lit(False))
+        if not parts:
+            return self.write_version(current.where(~matches), "DELETE", (), e["version"])
+        touched = [r.asDict() for r in current.where(matches).select(*parts).distinct().collect()]
+        if not touched:
+            return self._commit(e["version"] + 1, "DELETE", e["version"], e["num_rows"],
+                                T.StructType.fromJson(json.loads(e["schema_json"])), parts,
+                                list(e["paths"]))
+        rewritten = current.where(_in_partitions(parts, touched) & ~matches)
+        return self.rebuild_partitions(rewritten, touched, operation="DELETE")
 
     def append(self, df: DataFrame, note: str | None = None) -> int:
         """Add rows as a new version that reuses every earlier data folder."""
@@ -187,7 +210,7 @@ class VersionedTable:
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))
         parts = list(e["partition_by"] or [])
         version = e["version"] + 1
-        folder = f"v={version}"
+        folder = f"{VERSION_KEY}={version}"
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         writer = _balanced(aligned, parts).write.mode("overwrite")
         if parts:
@@ -197,7 +220,8 @@ class VersionedTable:
         return self._commit(version, "APPEND", e["version"], e["num_rows"] + added, schema,
                             parts, list(e["paths"]) + [folder], note)
 
-    def rebuild_partitions(self, df: DataFrame, touched: list[dict], read_version=None) -> int:
+    def rebuild_partitions(self, df: DataFrame, touched: list[dict],
+                           operation: str = "REPLACE PARTITIONS") -> int:
         """Replace only the partitions listed in ``touched`` with the rows of ``df``.
 
         ``df`` holds the complete new content of those partitions. The other
@@ -210,7 +234,7 @@ class VersionedTable:
             raise VersionError("partition rebuild needs a partitioned table")
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))
         version = e["version"] + 1
-        folder = f"v={version}"
+        folder = f"{VERSION_KEY}={version}"
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         _balanced(aligned, parts).write.mode("overwrite").partitionBy(*parts).parquet(
             f"{self.root}/{folder}"
@@ -222,7 +246,7 @@ class VersionedTable:
         kept_rows = self.read(e["version"]).where(
             ~_in_partitions(parts, touched)
         ).count() if kept else 0
-        return self._commit(version, "REPLACE PARTITIONS", e["version"],
+        return self._commit(version, operation, e["version"],
                             kept_rows + self._count_written(folder, schema, parts), schema,
                             parts, kept + written)
 
@@ -238,7 +262,7 @@ def _in_partitions(parts: list[str], touched: list[dict]):
 
 
 def _expand_partition_paths(table: VersionedTable, e: dict) -> list[str]:
-    """Partition folders (``v=<n>/<col>=<value>``) that make up a version."""
+    """Partition folders (``contrail_version=<n>/<col>=<value>``) that make up a version."""
     from contrail.session import list_dir
 
     out = []

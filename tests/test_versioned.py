@@ -83,3 +83,18 @@ def test_status_upsert(spark, mid_dir):
 def test_change_classes(spark, mid_dir):
     assert_frames_match(jobs.merge_change_classes(spark, mid_dir), st.MERGE_CHANGE_CLASSES_SQL,
                         mid_dir)
+
+
+def test_partitioned_delete_rewrites_only_matching_partitions(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "p"))
+    df = spark.range(60).select(F.col("id"), (F.col("id") % 6).cast("int").alias("MONTH"),
+                                F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id"))
+                                .alias("v"))
+    t.create(df, ["MONTH"])
+    t.delete_where(F.col("v") < 3)  # rows 1 and 2 (row 0 has v NULL and stays)
+    e = t.entry()
+    assert e["operation"] == "DELETE" and e["num_rows"] == 58
+    by_month = {int(p.split("MONTH=")[1]): p.split("/")[0].split("=")[1] for p in e["paths"]}
+    assert by_month == {0: "0", 1: "1", 2: "1", 3: "0", 4: "0", 5: "0"}
+    assert sorted(r.id for r in t.read().collect()) == [i for i in range(60) if i not in (1, 2)]
+    assert t.read(0).count() == 60

@@ -55,19 +55,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels.select(F.col("node"), F.col("label").alias("component"))
 
 
-def _pagerank_step(scores: DataFrame, links: DataFrame, nodes: DataFrame, n: int,
-                   damping: float) -> DataFrame:
+def _pagerank_step(scores: DataFrame, links: DataFrame, n: int, damping: float) -> DataFrame:
     """One power-iteration step; reads ``scores`` once so steps can be chained.
 
-    A node without out-links matches no link row and sends its whole score
-    to the NULL group, whose total is the dangling mass S. Every node gets a
-    zero row so nodes without in-links still appear; S is spread with a
-    window over the N node rows.
+    ``links`` carries, besides the real links, a zero-weight self-link for
+    every node (so every node receives a row) and a link to NULL with weight
+    1 from every node without out-links, whose total is the dangling mass S.
+    S is spread with a window over the N node rows.
     """
-    sent = scores.join(links, scores.node == links.a, "left").select(
-        F.col("b").alias("node"), (F.col("score") * F.coalesce(F.col("p"), F.lit(1.0))).alias("c"))
-    received = sent.unionByName(nodes.select("node", F.lit(0.0).alias("c"))).groupBy("node").agg(
-        F.sum("c").alias("inflow"))
+    received = scores.join(links, scores.node == links.a).groupBy(F.col("b").alias("node")).agg(
+        F.sum(F.col("score") * F.col("p")).alias("inflow"))
     dangling_mass = F.sum(F.when(F.col("node").isNull(), F.col("inflow"))).over(Window.partitionBy())
     return received.select("node", "inflow", F.coalesce(dangling_mass, F.lit(0.0)).alias("S")).where(
         F.col("node").isNotNull()).select(
@@ -78,29 +75,44 @@ def _pagerank_step(scores: DataFrame, links: DataFrame, nodes: DataFrame, n: int
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
                       weight: str = "weight", damping: float = 0.85,
                       tolerance: float = 1e-11, max_iterations: int = 1000,
-                      block: int = 10) -> DataFrame:
+                      block: int = 20, single_task_max_nodes: int = 100_000) -> DataFrame:
     """(node, score): PageRank with edge weights; dangling mass spread evenly; scores sum to 1.
 
     score(b) = (1 - d)/N + d * (sum_a score(a) * w(a, b) / W(a) + S/N), with
     W(a) the out-weight of a and S the total score of nodes without out-edges.
     Steps run in blocks of ``block``: each block is one chained plan, then a
     checkpoint and a convergence test (L1 change over the block).
+
+    When the graph is checked to have at most ``single_task_max_nodes`` nodes
+    (airport networks have a few thousand), the scores are kept in one
+    partition and the links are broadcast, so a whole block runs in one
+    stage without shuffles; larger graphs take the fully distributed path.
+    The edge weights themselves are always aggregated in parallel first.
     """
     w = edges.groupBy(F.col(src).alias("a"), F.col(dst).alias("b")).agg(
         F.sum(weight).cast("double").alias("w"))
     out = w.groupBy("a").agg(F.sum("w").alias("out_w"))
-    links = materialize(w.join(out, "a").select("a", "b", (F.col("w") / F.col("out_w")).alias("p")))
     nodes = materialize(w.select(F.col("a").alias("node"))
                         .unionByName(w.select(F.col("b").alias("node"))).distinct())
+    real = w.join(out, "a").select("a", "b", (F.col("w") / F.col("out_w")).alias("p"))
+    self_links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"),
+                              F.lit(0.0).alias("p"))
+    to_null = nodes.join(out.withColumnRenamed("a", "node"), "node", "left_anti").select(
+        F.col("node").alias("a"), F.lit(None).cast("string").alias("b"), F.lit(1.0).alias("p"))
+    links = materialize(real.unionByName(self_links).unionByName(to_null))
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
+    small = n <= single_task_max_nodes
+    if small:
+        links = F.broadcast(links)
+        nodes = materialize(nodes.coalesce(1))
     prev = materialize(nodes.select("node", F.lit(1.0 / n).alias("score")))
     done = 0
     while done < max_iterations:
-        cur = prev
+        cur = prev.coalesce(1) if small else prev
         for _ in range(min(block, max_iterations - done)):
-            cur = _pagerank_step(cur, links, nodes, n, damping)
+            cur = _pagerank_step(cur, links, n, damping)
             done += 1
         cur = materialize(cur)
         delta = cur.alias("c").join(prev.alias("p"), "node").agg(

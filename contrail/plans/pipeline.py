@@ -25,8 +25,13 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        self._tables: dict[str, VersionedTable] = {}
+
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root.rstrip('/')}/{name}")
+        if name not in self._tables:
+            self._tables[name] = VersionedTable(self.spark, f"{self.root.rstrip('/')}/{name}")
+        return self._tables[name]
 
     @property
     def flights_bronze(self) -> VersionedTable:

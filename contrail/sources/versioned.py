@@ -51,6 +51,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._cached: list[dict] | None = None
+
+    def refresh(self) -> None:
+        """Forget the cached history (to see versions committed by another writer)."""
+        self._cached = None
 
     # -- history -----------------------------------------------------------
     @property
@@ -58,10 +63,16 @@ class VersionedTable:
         return f"{self.root}/_history"
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.history_path)
+        return bool(self._entries())
 
     def _entries(self) -> list[dict]:
-        if not self.exists():
+        """Committed versions, oldest first; read once per object and kept until it writes."""
+        if self._cached is None:
+            self._cached = self._read_entries()
+        return self._cached
+
+    def _read_entries(self) -> list[dict]:
+        if not path_exists(self.spark, self.history_path):
             return []
         rows = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).collect()
         # One history row per committed write; a job re-run after a failure
@@ -149,6 +160,7 @@ class VersionedTable:
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(self.history_path)
+        self._cached = None
         return version
 
     def write_version(

@@ -4,8 +4,10 @@ from contrail.functions.clock import (
     clock_label,
     flight_date,
     hhmm_to_minutes,
+    ntz_literal,
     register_functions,
     weekday_name,
 )
 
-__all__ = ["clock_label", "flight_date", "hhmm_to_minutes", "register_functions", "weekday_name"]
+__all__ = ["clock_label", "flight_date", "hhmm_to_minutes", "ntz_literal", "register_functions",
+           "weekday_name"]

@@ -8,6 +8,8 @@ and never call out to a Python worker.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,15 @@ def flight_date(year: str = "YEAR", month: str = "MONTH", day: str = "DAY") -> C
     )
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-free timestamp literal.
+
+    Built from text, because a Python datetime literal becomes a zoned
+    timestamp whose value depends on the session and process time zones.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def register_functions(spark: SparkSession) -> None:
     """Make the clock conversion and weekday name callable from SQL by name.
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions import ntz_literal
 from contrail.session import materialize
 
 # Largest dimension broadcast to every task; larger ones are joined by shuffle.
@@ -57,7 +58,7 @@ def with_validity(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "CURRENT_RECORD": F.lit("Y"),
-            "START_DATE": F.lit(VALID_FROM).cast("timestamp_ntz"),
+            "START_DATE": ntz_literal(VALID_FROM),
             "END_DATE": F.lit(None).cast("timestamp_ntz"),
         }
     )

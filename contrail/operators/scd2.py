@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import ntz_literal
 from contrail.operators.dedup import latest_per_key
 
 BEGINNING = dt.datetime(1900, 1, 1)
@@ -47,7 +48,7 @@ def scd2_versions(
     version and opens its own. A DELETE closes the open versions.
     """
     attrs = list(attributes)
-    start = F.lit(BEGINNING).cast("timestamp_ntz")
+    start = ntz_literal(BEGINNING)
     starts = base.select(key, *attrs).distinct()
     start_events = starts.groupBy(key).agg(
         F.min(F.struct(*attrs)).alias("_a"), F.count(F.lit(1)).alias("_open")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions import ntz_literal
 from contrail.operators.keys import bounded_broadcast, with_surrogate_key
 from contrail.operators.scd2 import scd2_versions, valid_at
 from contrail.plans.flights import clean_flights, dim_airports
@@ -26,7 +27,7 @@ def dim_airports_scd2(airports: DataFrame, changes: DataFrame) -> DataFrame:
 
 def dimension_as_of(dimension: DataFrame, instant: dt.datetime) -> DataFrame:
     """Versions valid at ``instant``."""
-    return dimension.where(valid_at(dimension, F.lit(instant).cast("timestamp_ntz")))
+    return dimension.where(valid_at(dimension, ntz_literal(instant)))
 
 
 def point_in_time_keys(flights: DataFrame, dimension: DataFrame) -> DataFrame:

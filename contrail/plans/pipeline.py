@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions import ntz_literal
 from contrail.plans import flights as fl
 from contrail.sources.versioned import VersionedTable
 
@@ -237,7 +238,7 @@ def append_new_flights(wh: Warehouse, arrived: DataFrame, airlines: DataFrame,
             wh.table(name).create(build(), operation="CREATE")
 
     mark = _mark(silver)
-    fresh = arrived if mark is None else arrived.where(F.col("RECEIVED_AT") > F.lit(mark))
+    fresh = arrived if mark is None else arrived.where(F.col("RECEIVED_AT") > ntz_literal(mark))
     new_mark = fresh.agg(F.max("RECEIVED_AT")).first()[0]
     if new_mark is not None:
         _commit_append(silver, fl.build_silver(fresh), new_mark, ["MONTH"])
@@ -249,7 +250,7 @@ def append_new_flights(wh: Warehouse, arrived: DataFrame, airlines: DataFrame,
     if fact_mark is None or (silver_mark is not None and silver_mark > fact_mark):
         pending = silver.read()
         if fact_mark is not None:
-            pending = pending.where(F.col("RECEIVED_AT") > F.lit(fact_mark))
+            pending = pending.where(F.col("RECEIVED_AT") > ntz_literal(fact_mark))
         keyed = fl.build_fact(pending, wh.table("airports_dim").read(),
                               wh.table("airlines_dim").read())
         _commit_append(fact, keyed, silver_mark, ())

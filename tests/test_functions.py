@@ -62,3 +62,22 @@ def test_silver_plan_has_no_python(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan  # the flights are never shuffled
+
+
+def test_validity_dates_ignore_session_zone(spark, small_dir):
+    import datetime as dt
+
+    from contrail import jobs
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        starts = {r.START_DATE for r in jobs.dim_airlines(spark, small_dir).collect()}
+        scd2 = jobs.dim_airports_scd2(spark, small_dir)
+        first = scd2.agg(F.min("START_DATE")).first()[0]
+        as_of = jobs.airport_dimension_as_of(spark, small_dir).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert starts == {dt.datetime(1900, 1, 1)}
+    assert first == dt.datetime(1900, 1, 1)
+    assert as_of == jobs.airport_dimension_as_of(spark, small_dir).count()

@@ -87,21 +87,23 @@ def orphan_status_reports(flights: DataFrame, updates: DataFrame) -> DataFrame:
 def correction_audit(flights: DataFrame) -> DataFrame:
     """For flights delivered more than once, the columns that changed between deliveries.
 
-    The window groups one flight's deliveries; re-deliveries of one flight
-    are few, so the groups stay small.
+    One shuffle: the window groups one flight's deliveries (few per flight).
+    Exact repeats share their key and ordering values, so they sit next to
+    each other; a copy is recognised by its predecessor having the same
+    FLIGHT_ID and dropped, and the next record then compares with an equal
+    copy of the delivery before it.
     """
-    distinct = flights.dropDuplicates(["FLIGHT_ID"])
     w = Window.partitionBy(*NATURAL_KEY).orderBy("RECEIVED_AT", "FLIGHT_ID")
     prev = {c: F.lag(c).over(w) for c in CSV_COLUMNS}
     changed = F.filter(
         F.array(*[F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in CSV_COLUMNS]),
         lambda x: x.isNotNull(),
     )
-    return distinct.select(
+    return flights.select(
         "FLIGHT_ID",
         F.lag("FLIGHT_ID").over(w).alias("PREV_FLIGHT_ID"),
         changed.alias("CHANGED_COLUMNS"),
-    ).where(F.col("PREV_FLIGHT_ID").isNotNull())
+    ).where(F.col("PREV_FLIGHT_ID").isNotNull() & (F.col("PREV_FLIGHT_ID") != F.col("FLIGHT_ID")))
 
 
 CHANGE_ATTRIBUTES = [*AIRPORT_ATTRIBUTES, "CHANGE_TYPE"]

@@ -422,3 +422,26 @@ def arrival_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _, scored = train_and_score(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
     return scored
+
+
+# -- further views ----------------------------------------------------------------
+
+def airport_daily_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily operations view per origin airport."""
+    current = _current(spark, tables_dir, ["CANCELLED", "DIVERTED", "DEPARTURE_DELAY",
+                                           "ARRIVAL_DELAY"])
+    return rp.airport_daily_scorecard(current)
+
+
+def tail_daily_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs, block minutes and first/last departure per aircraft and day."""
+    current = _current(spark, tables_dir, ["TAIL_NUMBER", "CANCELLED", "SCHEDULED_TIME"])
+    return rp.tail_daily_utilisation(current)
+
+
+def fact_airline_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold fact rolled up per airline and month."""
+    airlines_dim = fl.dim_airlines(_t(spark, tables_dir, "airlines"))
+    fact = fl.build_fact(fl.build_silver(_t(spark, tables_dir, "flights")),
+                         fl.dim_airports(_t(spark, tables_dir, "airports")), airlines_dim)
+    return rp.fact_airline_month_rollup(fact, airlines_dim)

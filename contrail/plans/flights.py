@@ -157,3 +157,11 @@ FLIGHT_DEDUP_SQL = (
     "SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY FLIGHT_ID) AS _rn "
     "FROM flights) WHERE _rn = 1"
 )
+
+FACT_AIRLINE_MONTH_ROLLUP_SQL = (
+    f"WITH fact AS ({FACT_FLIGHTS_SQL}), da AS ({DIM_AIRLINES_SQL}) "
+    "SELECT f.IATA_AIRLINE_CODE_SKEY, da.IATA_AIRLINE_CODE, da.AIRLINE, f.MONTH, "
+    "count(*) AS FLIGHTS, count(*) FILTER (f.CANCELLED = 1) AS CANCELLED_FLIGHTS, "
+    "avg(f.ARRIVAL_DELAY) AS AVG_ARRIVAL_DELAY FROM fact f JOIN da "
+    "ON f.IATA_AIRLINE_CODE_SKEY = da.IATA_AIRLINE_CODE_SKEY GROUP BY 1, 2, 3, 4"
+)

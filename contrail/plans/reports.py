@@ -177,6 +177,56 @@ def airline_daily_rank(current: DataFrame) -> DataFrame:
                         F.rank().over(w).cast("int").alias("DAY_RANK"))
 
 
+def airport_daily_scorecard(current: DataFrame) -> DataFrame:
+    """Per origin airport and day: flights, cancellations, diversions, mean delays, on-time share.
+
+    The daily operations view: one aggregate over current records, combined
+    map-side, so a hub airport is reduced before the shuffle.
+    """
+    return current.groupBy("ORIGIN_AIRPORT", flight_date().alias("FLIGHT_DATE")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("FLIGHTS"),
+        _count_if(F.col("CANCELLED") == 1).alias("CANCELLED_FLIGHTS"),
+        _count_if(F.col("DIVERTED") == 1).alias("DIVERTED_FLIGHTS"),
+        F.avg("DEPARTURE_DELAY").cast("double").alias("AVG_DEPARTURE_DELAY"),
+        F.avg("ARRIVAL_DELAY").cast("double").alias("AVG_ARRIVAL_DELAY"),
+        (_count_if(F.col("DEPARTURE_DELAY") < 15)
+         / F.nullif(F.count("DEPARTURE_DELAY"), F.lit(0))).cast("double")
+        .alias("ON_TIME_DEPARTURE_SHARE"),
+    )
+
+
+def tail_daily_utilisation(current: DataFrame) -> DataFrame:
+    """Per aircraft and day: legs flown, scheduled block minutes, first and last departure.
+
+    Legs are current, not cancelled records with a tail number; departure
+    times are minutes after midnight (NULL for unusable clock values).
+    """
+    legs = current.where(F.col("TAIL_NUMBER").isNotNull() & (F.col("CANCELLED") == 0))
+    return legs.groupBy("TAIL_NUMBER", flight_date().alias("FLIGHT_DATE")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("LEGS"),
+        F.sum("SCHEDULED_TIME").cast("bigint").alias("SCHEDULED_BLOCK_MINUTES"),
+        F.min(hhmm_to_minutes("SCHEDULED_DEPARTURE")).alias("FIRST_DEPARTURE_MINUTES"),
+        F.max(hhmm_to_minutes("SCHEDULED_DEPARTURE")).alias("LAST_DEPARTURE_MINUTES"),
+    )
+
+
+def fact_airline_month_rollup(fact: DataFrame, airlines_dim: DataFrame) -> DataFrame:
+    """The gold fact rolled up per airline key and month, with the carrier's code and name.
+
+    The fact is aggregated first (map-side combine on the airline key), and
+    only the small result meets the dimension.
+    """
+    per = fact.groupBy("IATA_AIRLINE_CODE_SKEY", "MONTH").agg(
+        F.count(F.lit(1)).cast("bigint").alias("FLIGHTS"),
+        _count_if(F.col("CANCELLED") == 1).alias("CANCELLED_FLIGHTS"),
+        F.avg("ARRIVAL_DELAY").cast("double").alias("AVG_ARRIVAL_DELAY"),
+    )
+    names = airlines_dim.select("IATA_AIRLINE_CODE_SKEY", "IATA_AIRLINE_CODE", "AIRLINE")
+    return per.join(names, "IATA_AIRLINE_CODE_SKEY").select(
+        "IATA_AIRLINE_CODE_SKEY", "IATA_AIRLINE_CODE", "AIRLINE", "MONTH", "FLIGHTS",
+        "CANCELLED_FLIGHTS", "AVG_ARRIVAL_DELAY")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the delivered tables.
 
@@ -258,3 +308,19 @@ AIRLINE_DAILY_RANK_SQL = _W + (
     "(count(*) FILTER (ARRIVAL_DELAY < 15)) / count(*) AS ON_TIME_SHARE FROM current_flights "
     "WHERE ARRIVAL_DELAY IS NOT NULL GROUP BY 1, 2)"
 )
+
+AIRPORT_DAILY_SCORECARD_SQL = _W + (
+    f"SELECT ORIGIN_AIRPORT, {_DATE} AS FLIGHT_DATE, count(*) AS FLIGHTS, "
+    "count(*) FILTER (CANCELLED = 1) AS CANCELLED_FLIGHTS, "
+    "count(*) FILTER (DIVERTED = 1) AS DIVERTED_FLIGHTS, avg(DEPARTURE_DELAY) AS AVG_DEPARTURE_DELAY, "
+    "avg(ARRIVAL_DELAY) AS AVG_ARRIVAL_DELAY, (count(*) FILTER (DEPARTURE_DELAY < 15)) / "
+    "nullif(count(DEPARTURE_DELAY), 0) AS ON_TIME_DEPARTURE_SHARE FROM current_flights GROUP BY 1, 2"
+)
+
+TAIL_DAILY_UTILISATION_SQL = _W + (
+    f"SELECT TAIL_NUMBER, {_DATE} AS FLIGHT_DATE, count(*) AS LEGS, "
+    "CAST(sum(SCHEDULED_TIME) AS BIGINT) AS SCHEDULED_BLOCK_MINUTES, "
+    f"CAST(min({_M_DEP}) AS INTEGER) AS FIRST_DEPARTURE_MINUTES, "
+    f"CAST(max({_M_DEP}) AS INTEGER) AS LAST_DEPARTURE_MINUTES FROM current_flights "
+    "WHERE TAIL_NUMBER IS NOT NULL AND CANCELLED = 0 GROUP BY 1, 2"
+)

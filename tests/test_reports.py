@@ -3,6 +3,7 @@ import pytest
 from contrail import jobs
 from contrail.operators.quality import column_null_profile_sql
 from contrail.plans import audits as au
+from contrail.plans import flights as fl
 from contrail.plans import reports as rp
 from contrail.schema import FLIGHT_COLUMNS
 from tests.compare import assert_frames_match
@@ -26,6 +27,9 @@ CASES = {
     "orphan_status_reports": au.ORPHAN_STATUS_REPORTS_SQL,
     "correction_audit": au.CORRECTION_AUDIT_SQL,
     "airport_change_conflicts": au.AIRPORT_CHANGE_CONFLICTS_SQL,
+    "airport_daily_scorecard": rp.AIRPORT_DAILY_SCORECARD_SQL,
+    "tail_daily_utilisation": rp.TAIL_DAILY_UTILISATION_SQL,
+    "fact_airline_month_rollup": fl.FACT_AIRLINE_MONTH_ROLLUP_SQL,
 }
 
 

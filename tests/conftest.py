@@ -4,7 +4,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.compare import assert_frames_match
 
 TABLES = ["airlines", "airports", "airport_changes", "flights", "flight_updates",
           "flight_csv_lines"]
@@ -40,4 +39,4 @@ def mid_dir():
     return data_dir("sf0.01")
 
 
-__all__ = ["assert_frames_match", "data_dir", "TABLES"]
+__all__ = ["data_dir", "TABLES"]

@@ -10,7 +10,10 @@ convergence number per check reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import materialize
@@ -55,33 +58,47 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels.select(F.col("node"), F.col("label").alias("component"))
 
 
-def _pagerank_step(scores: DataFrame, links: DataFrame, n: int, damping: float) -> DataFrame:
-    """One power-iteration step; reads ``scores`` once so steps can be chained.
+def _double(x: float) -> str:
+    return f"CAST('{x!r}' AS DOUBLE)"
+
 
-    ``links`` carries, besides the real links, a zero-weight self-link for
-    every node (so every node receives a row) and a link to NULL with weight
-    1 from every node without out-links, whose total is the dangling mass S.
-    S is spread with a window over the N node rows.
+def _pagerank_block_sql(scores_view: str, links_view: str, steps: int, n: int,
+                        damping: float, single_partition: bool) -> str:
+    """One SQL statement running ``steps`` power-iteration steps from ``scores_view``.
+
+    Each step is a CTE that reads the previous one once: scores flow along
+    the links (``links_view`` holds, besides the real links, a zero-weight
+    self-link for every node, so every node receives a row, and a link to
+    NULL from every node without out-links, whose total is the dangling mass
+    S); S is spread with a window over the N node rows. Written as one
+    statement, the whole block is analysed once instead of once per call.
     """
-    received = scores.join(links, scores.node == links.a).groupBy(F.col("b").alias("node")).agg(
-        F.sum(F.col("score") * F.col("p")).alias("inflow"))
-    dangling_mass = F.sum(F.when(F.col("node").isNull(), F.col("inflow"))).over(Window.partitionBy())
-    return received.select("node", "inflow", F.coalesce(dangling_mass, F.lit(0.0)).alias("S")).where(
-        F.col("node").isNotNull()).select(
-        "node", (F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.col("inflow") + F.col("S") / F.lit(n))).alias("score"))
+    hint = "/*+ COALESCE(1) */ " if single_partition else ""
+    join_hint = "/*+ BROADCAST(l) */ " if single_partition else ""
+    teleport, d = _double((1 - damping) / n), _double(damping)
+    ctes = [f"s0 AS (SELECT {hint}node, score FROM {scores_view})"]
+    for k in range(1, steps + 1):
+        ctes.append(
+            f"s{k} AS (SELECT node, {teleport} + {d} * (inflow + S / {n}) AS score FROM ("
+            "SELECT node, inflow, coalesce(sum(CASE WHEN node IS NULL THEN inflow END) OVER (), "
+            "CAST(0 AS DOUBLE)) AS S FROM ("
+            f"SELECT {join_hint}l.b AS node, sum(s.score * l.p) AS inflow FROM s{k - 1} s "
+            f"JOIN {links_view} l ON s.node = l.a GROUP BY l.b)) WHERE node IS NOT NULL)")
+    return "WITH " + ", ".join(ctes) + f" SELECT node, score FROM s{steps}"
 
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
                       weight: str = "weight", damping: float = 0.85,
-                      tolerance: float = 1e-11, max_iterations: int = 1000,
-                      block: int = 20, single_task_max_nodes: int = 100_000) -> DataFrame:
+                      tolerance: float = 1e-11, block: int = 20,
+                      single_task_max_nodes: int = 100_000) -> DataFrame:
     """(node, score): PageRank with edge weights; dangling mass spread evenly; scores sum to 1.
 
     score(b) = (1 - d)/N + d * (sum_a score(a) * w(a, b) / W(a) + S/N), with
     W(a) the out-weight of a and S the total score of nodes without out-edges.
-    Steps run in blocks of ``block``: each block is one chained plan, then a
-    checkpoint and a convergence test (L1 change over the block).
+    The L1 distance to the fixed point shrinks by at least ``damping`` per
+    step from at most 2, so ``ceil(log(tolerance / 2) / log(damping))`` steps
+    guarantee ``tolerance`` and no convergence test is needed. Steps run in
+    blocks of ``block``: each block is one SQL statement, then a checkpoint.
 
     When the graph is checked to have at most ``single_task_max_nodes`` nodes
     (airport networks have a few thousand), the scores are kept in one
@@ -104,20 +121,26 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     small = n <= single_task_max_nodes
-    if small:
-        links = F.broadcast(links)
-        nodes = materialize(nodes.coalesce(1))
     prev = materialize(nodes.select("node", F.lit(1.0 / n).alias("score")))
-    done = 0
-    while done < max_iterations:
-        cur = prev.coalesce(1) if small else prev
-        for _ in range(min(block, max_iterations - done)):
-            cur = _pagerank_step(cur, links, n, damping)
-            done += 1
-        cur = materialize(cur)
-        delta = cur.alias("c").join(prev.alias("p"), "node").agg(
-            F.sum(F.abs(F.col("c.score") - F.col("p.score")))).first()[0]
-        prev = cur
-        if delta is not None and delta < tolerance:
-            break
+    steps = max(1, math.ceil(math.log(tolerance / 2) / math.log(damping)))
+    spark = edges.sparkSession
+    tag = uuid.uuid4().hex[:10]
+    links_view, scores_view = f"_pr_links_{tag}", f"_pr_scores_{tag}"
+    links.createOrReplaceTempView(links_view)
+    # Constraint inference walks the whole chained plan at every optimizer
+    # pass; it finds nothing useful here and dominates planning time.
+    previous_setting = spark.conf.get("spark.sql.constraintPropagation.enabled")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    try:
+        done = 0
+        while done < steps:
+            k = min(block, steps - done)
+            prev.createOrReplaceTempView(scores_view)
+            prev = materialize(spark.sql(
+                _pagerank_block_sql(scores_view, links_view, k, n, damping, small)))
+            done += k
+    finally:
+        spark.conf.set("spark.sql.constraintPropagation.enabled", previous_setting)
+        spark.catalog.dropTempView(links_view)
+        spark.catalog.dropTempView(scores_view)
     return prev

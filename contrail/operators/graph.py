@@ -20,41 +20,59 @@ from contrail.session import materialize
 
 
 
-def _keep(df: DataFrame, iteration: int, previous: DataFrame | None) -> DataFrame:
-    """Keep an iteration's result as a reliable checkpoint.
+def _components_block_sql(labels_view: str, links_view: str, steps: int) -> str:
+    """One SQL statement running ``steps`` minimum-label propagation steps.
 
-    Each iteration reads the previous result twice (join and aggregate), so
-    without a cut the logical plan would double every iteration; the
-    checkpoint keeps the plan one iteration deep and makes each iteration
-    restartable from stored data after an executor loss.
+    ``links_view`` holds both directions of every edge and a self-link for
+    every node, so a node's new label is the minimum over its incoming links,
+    its own label included, and each step reads the previous one once.
     """
-    return materialize(df)
+    ctes = [f"s0 AS (SELECT node, label FROM {labels_view})"]
+    for k in range(1, steps + 1):
+        ctes.append(f"s{k} AS (SELECT l.b AS node, min(s.label) AS label FROM s{k - 1} s "
+                    f"JOIN {links_view} l ON s.node = l.a GROUP BY l.b)")
+    return "WITH " + ", ".join(ctes) + f" SELECT node, label FROM s{steps}"
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 1000) -> DataFrame:
+                         block: int = 4, max_iterations: int = 100_000) -> DataFrame:
     """(node, component): the smallest node id reachable from each node, edges undirected.
 
     Minimum-label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours until no label changes.
+    among itself and its neighbours. Steps run in blocks of ``block`` (one
+    SQL statement each, then a checkpoint); the run stops after the first
+    block that changes no label.
     """
+    spark = edges.sparkSession
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    undirected = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = materialize(undirected.where(F.col("a") != F.col("b")).distinct())
     nodes = pairs.select(F.col("a").alias("node")).unionByName(
         pairs.select(F.col("b").alias("node"))).distinct()
+    links = materialize(
+        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .unionByName(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")))
+        .distinct())
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for i in range(1, max_iterations + 1):
-        offered = links.join(labels, links.a == labels.node).groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed"))
-        updated = _keep(updated, i, labels if i > 1 else None)
-        changed = updated.agg(F.count(F.when(F.col("_changed"), 1))).first()[0]
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
+    tag = uuid.uuid4().hex[:10]
+    links_view, labels_view = f"_cc_links_{tag}", f"_cc_labels_{tag}"
+    links.createOrReplaceTempView(links_view)
+    previous_setting = spark.conf.get("spark.sql.constraintPropagation.enabled")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    try:
+        done = 0
+        while done < max_iterations:
+            labels.createOrReplaceTempView(labels_view)
+            k = min(block, max_iterations - done)
+            updated = materialize(spark.sql(_components_block_sql(labels_view, links_view, k)))
+            done += k
+            changed = updated.alias("u").join(labels.alias("o"), "node").where(
+                F.col("u.label") != F.col("o.label")).limit(1).count()
+            labels = updated
+            if changed == 0:
+                break
+    finally:
+        spark.conf.set("spark.sql.constraintPropagation.enabled", previous_setting)
+        spark.catalog.dropTempView(links_view)
+        spark.catalog.dropTempView(labels_view)
     return labels.select(F.col("node"), F.col("label").alias("component"))
 
 

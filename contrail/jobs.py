@@ -445,3 +445,9 @@ def fact_airline_month_rollup(spark: SparkSession, tables_dir: str) -> DataFrame
     fact = fl.build_fact(fl.build_silver(_t(spark, tables_dir, "flights")),
                          fl.dim_airports(_t(spark, tables_dir, "airports")), airlines_dim)
     return rp.fact_airline_month_rollup(fact, airlines_dim)
+
+
+def delay_propagation_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of delay minutes from late inbound aircraft per carrier and month."""
+    current = _current(spark, tables_dir, list(rp.DELAY_CAUSES.values()))
+    return rp.delay_propagation_by_carrier(current)

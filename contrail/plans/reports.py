@@ -227,6 +227,29 @@ def fact_airline_month_rollup(fact: DataFrame, airlines_dim: DataFrame) -> DataF
         "CANCELLED_FLIGHTS", "AVG_ARRIVAL_DELAY")
 
 
+def delay_propagation_by_carrier(current: DataFrame) -> DataFrame:
+    """Per carrier and month: the share of cause-coded delay minutes due to late inbound aircraft.
+
+    LATE_AIRCRAFT_SHARE is late-aircraft minutes over the minutes of all five
+    causes (NULL when no minutes are coded); a high share means delays ripple
+    through aircraft rotations rather than start at the carrier's own gates.
+    """
+    causes = list(DELAY_CAUSES.values())
+    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in causes[1:]),
+                F.coalesce(F.col(causes[0]), F.lit(0)))
+    return current.groupBy("AIRLINE", "MONTH").agg(
+        F.count("LATE_AIRCRAFT_DELAY").cast("bigint").alias("DELAYED_ARRIVALS"),
+        F.coalesce(F.sum("LATE_AIRCRAFT_DELAY"), F.lit(0)).cast("bigint")
+        .alias("LATE_AIRCRAFT_MINUTES"),
+        F.sum(total).cast("bigint").alias("_total"),
+    ).select(
+        "AIRLINE", "MONTH", "DELAYED_ARRIVALS", "LATE_AIRCRAFT_MINUTES",
+        F.col("_total").alias("CAUSE_MINUTES"),
+        (F.col("LATE_AIRCRAFT_MINUTES") / F.nullif(F.col("_total"), F.lit(0))).cast("double")
+        .alias("LATE_AIRCRAFT_SHARE"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the delivered tables.
 
@@ -324,3 +347,12 @@ TAIL_DAILY_UTILISATION_SQL = _W + (
     f"CAST(max({_M_DEP}) AS INTEGER) AS LAST_DEPARTURE_MINUTES FROM current_flights "
     "WHERE TAIL_NUMBER IS NOT NULL AND CANCELLED = 0 GROUP BY 1, 2"
 )
+
+_CAUSE_SUM = " + ".join(f"coalesce({c}, 0)" for c in DELAY_CAUSES.values())
+DELAY_PROPAGATION_BY_CARRIER_SQL = _W + (
+    "SELECT AIRLINE, MONTH, count(LATE_AIRCRAFT_DELAY) AS DELAYED_ARRIVALS, "
+    "CAST(coalesce(sum(LATE_AIRCRAFT_DELAY), 0) AS BIGINT) AS LATE_AIRCRAFT_MINUTES, "
+    f"CAST(sum({_CAUSE_SUM}) AS BIGINT) AS CAUSE_MINUTES, "
+    "coalesce(sum(LATE_AIRCRAFT_DELAY), 0) / nullif(sum(" + _CAUSE_SUM + "), 0) AS LATE_AIRCRAFT_SHARE "
+    "FROM current_flights GROUP BY AIRLINE, MONTH"
+)

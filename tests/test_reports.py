@@ -30,6 +30,7 @@ CASES = {
     "airport_daily_scorecard": rp.AIRPORT_DAILY_SCORECARD_SQL,
     "tail_daily_utilisation": rp.TAIL_DAILY_UTILISATION_SQL,
     "fact_airline_month_rollup": fl.FACT_AIRLINE_MONTH_ROLLUP_SQL,
+    "delay_propagation_by_carrier": rp.DELAY_PROPAGATION_BY_CARRIER_SQL,
 }
 
 

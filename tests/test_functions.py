@@ -81,3 +81,16 @@ def test_validity_dates_ignore_session_zone(spark, small_dir):
     assert starts == {dt.datetime(1900, 1, 1)}
     assert first == dt.datetime(1900, 1, 1)
     assert as_of == jobs.airport_dimension_as_of(spark, small_dir).count()
+
+
+def test_reports_read_only_needed_columns(spark, small_dir):
+    import re
+
+    from contrail import jobs
+
+    plan = jobs.airline_monthly_performance(spark, small_dir)._jdf.queryExecution() \
+        .executedPlan().toString()
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    read = {f.split(":")[0] for f in schema.split(",")}
+    assert {"ARRIVAL_DELAY", "CANCELLED", "DIVERTED", "RECEIVED_AT"} <= read
+    assert not read & {"TAIL_NUMBER", "WHEELS_OFF", "SOURCE_FILE", "WEATHER_DELAY"}

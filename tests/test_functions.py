@@ -88,8 +88,13 @@ def test_reports_read_only_needed_columns(spark, small_dir):
 
     from contrail import jobs
 
-    plan = jobs.airline_monthly_performance(spark, small_dir)._jdf.queryExecution() \
-        .executedPlan().toString()
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = jobs.airline_monthly_performance(spark, small_dir)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     read = {f.split(":")[0] for f in schema.split(",")}
     assert {"ARRIVAL_DELAY", "CANCELLED", "DIVERTED", "RECEIVED_AT"} <= read

@@ -1,8 +1,11 @@
-"""Ready-to-run jobs: each reads the delivered tables from a folder and returns a DataFrame.
-
-Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
-delivered tables as ``<name>.parquet``. Jobs that store tables write them
-under the shared checkpoint folder (``spark.checkpoint.dir``).
+"""Ready-to-run jobs, each returning a DataFrame.
+
+Report and ETL jobs take ``(spark, tables_dir)``, where ``tables_dir`` holds
+the delivered tables as ``<name>.parquet``; a few take a parameter after it
+(a version, a predicate, a delivery file). Ingestion jobs take the paths of
+the delivered CSV files and of the folder to store tables in. Jobs that store
+tables without being given a folder write under the shared checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations

@@ -1,17 +1,16 @@
 """Graph algorithms over edge tables, as iterated DataFrame joins.
 
 Edges are aggregated once (map-side partial aggregation collapses repeated
-edges before any shuffle); each iteration is then a join of the edge table
-with the current vertex values and a grouped aggregate. Lineage is cut with a
-reliable checkpoint after every iteration, so long runs neither grow the plan
-nor depend on recomputing earlier iterations after an executor loss. Only one
-convergence number per check reaches the driver.
+edges before any shuffle); each step is then a join of the edge table with the
+current node values and a grouped aggregate. Lineage is cut with a reliable
+checkpoint, so long runs neither grow the plan nor depend on recomputing
+earlier steps after an executor loss. Only one number per check reaches the
+driver.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,146 +18,64 @@ from pyspark.sql import functions as F
 from contrail.session import materialize
 
 
-
-def _components_block_sql(labels_view: str, links_view: str, steps: int) -> str:
-    """One SQL statement running ``steps`` minimum-label propagation steps.
-
-    ``links_view`` holds both directions of every edge and a self-link for
-    every node, so a node's new label is the minimum over its incoming links,
-    its own label included, and each step reads the previous one once.
-    """
-    ctes = [f"s0 AS (SELECT node, label FROM {labels_view})"]
-    for k in range(1, steps + 1):
-        ctes.append(f"s{k} AS (SELECT l.b AS node, min(s.label) AS label FROM s{k - 1} s "
-                    f"JOIN {links_view} l ON s.node = l.a GROUP BY l.b)")
-    return "WITH " + ", ".join(ctes) + f" SELECT node, label FROM s{steps}"
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         block: int = 4, max_iterations: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): the smallest node id reachable from each node, edges undirected.
 
-    Minimum-label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours. Steps run in blocks of ``block`` (one
-    SQL statement each, then a checkpoint); the run stops after the first
-    block that changes no label.
+    Every node repeatedly takes the smallest label among itself and its
+    neighbours, then the label of the node that its label names. The second
+    move doubles the distance a label travels, so a chain of n nodes settles
+    in about log n rounds. The run ends when a round changes no label.
     """
-    spark = edges.sparkSession
-    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    nodes = pairs.select(F.col("a").alias("node")).unionByName(
-        pairs.select(F.col("b").alias("node"))).distinct()
+    pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
     links = materialize(
         pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .unionByName(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")))
+        .unionByName(pairs.select("a", F.col("a").alias("b")))
+        .unionByName(pairs.select(F.col("b").alias("a"), "b"))
         .distinct())
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    tag = uuid.uuid4().hex[:10]
-    links_view, labels_view = f"_cc_links_{tag}", f"_cc_labels_{tag}"
-    links.createOrReplaceTempView(links_view)
-    previous_setting = spark.conf.get("spark.sql.constraintPropagation.enabled")
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    try:
-        done = 0
-        while done < max_iterations:
-            labels.createOrReplaceTempView(labels_view)
-            k = min(block, max_iterations - done)
-            updated = materialize(spark.sql(_components_block_sql(labels_view, links_view, k)))
-            done += k
-            changed = updated.alias("u").join(labels.alias("o"), "node").where(
-                F.col("u.label") != F.col("o.label")).limit(1).count()
-            labels = updated
-            if changed == 0:
-                break
-    finally:
-        spark.conf.set("spark.sql.constraintPropagation.enabled", previous_setting)
-        spark.catalog.dropTempView(links_view)
-        spark.catalog.dropTempView(labels_view)
-    return labels.select(F.col("node"), F.col("label").alias("component"))
-
-
-def _double(x: float) -> str:
-    return f"CAST('{x!r}' AS DOUBLE)"
-
-
-def _pagerank_block_sql(scores_view: str, links_view: str, steps: int, n: int,
-                        damping: float, single_partition: bool) -> str:
-    """One SQL statement running ``steps`` power-iteration steps from ``scores_view``.
-
-    Each step is a CTE that reads the previous one once: scores flow along
-    the links (``links_view`` holds, besides the real links, a zero-weight
-    self-link for every node, so every node receives a row, and a link to
-    NULL from every node without out-links, whose total is the dangling mass
-    S); S is spread with a window over the N node rows. Written as one
-    statement, the whole block is analysed once instead of once per call.
-    """
-    hint = "/*+ COALESCE(1) */ " if single_partition else ""
-    join_hint = "/*+ BROADCAST(l) */ " if single_partition else ""
-    teleport, d = _double((1 - damping) / n), _double(damping)
-    ctes = [f"s0 AS (SELECT {hint}node, score FROM {scores_view})"]
-    for k in range(1, steps + 1):
-        ctes.append(
-            f"s{k} AS (SELECT node, {teleport} + {d} * (inflow + S / {n}) AS score FROM ("
-            "SELECT node, inflow, coalesce(sum(CASE WHEN node IS NULL THEN inflow END) OVER (), "
-            "CAST(0 AS DOUBLE)) AS S FROM ("
-            f"SELECT {join_hint}l.b AS node, sum(s.score * l.p) AS inflow FROM s{k - 1} s "
-            f"JOIN {links_view} l ON s.node = l.a GROUP BY l.b)) WHERE node IS NOT NULL)")
-    return "WITH " + ", ".join(ctes) + f" SELECT node, score FROM s{steps}"
+    labels = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
+    labels = materialize(labels)
+    while True:
+        near = links.join(labels, F.col("a") == F.col("node")).groupBy("b").agg(
+            F.min("label").alias("near"))
+        jump = labels.select(F.col("node").alias("near"), F.col("label").alias("far"))
+        moved = materialize(
+            near.join(jump, "near").join(labels, F.col("b") == F.col("node"))
+            .select("node", F.least("near", "far").alias("label"),
+                    (F.least("near", "far") != F.col("label")).alias("moved")))
+        labels = moved.select("node", "label")
+        if moved.where("moved").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst",
                       weight: str = "weight", damping: float = 0.85,
-                      tolerance: float = 1e-11, block: int = 20,
-                      single_task_max_nodes: int = 100_000) -> DataFrame:
+                      tolerance: float = 1e-11, block: int = 10) -> DataFrame:
     """(node, score): PageRank with edge weights; dangling mass spread evenly; scores sum to 1.
 
     score(b) = (1 - d)/N + d * (sum_a score(a) * w(a, b) / W(a) + S/N), with
     W(a) the out-weight of a and S the total score of nodes without out-edges.
-    The L1 distance to the fixed point shrinks by at least ``damping`` per
-    step from at most 2, so ``ceil(log(tolerance / 2) / log(damping))`` steps
-    guarantee ``tolerance`` and no convergence test is needed. Steps run in
-    blocks of ``block``: each block is one SQL statement, then a checkpoint.
-
-    When the graph is checked to have at most ``single_task_max_nodes`` nodes
-    (airport networks have a few thousand), the scores are kept in one
-    partition and the links are broadcast, so a whole block runs in one
-    stage without shuffles; larger graphs take the fully distributed path.
-    The edge weights themselves are always aggregated in parallel first.
+    S only scales every node's constant term alike, so the same scores come
+    from x(b) = 1 + d * sum_a x(a) * w(a, b) / W(a), divided by their sum once
+    at the end: a step is one join and one grouped sum, with no total over all
+    nodes. The distance to the fixed point shrinks by ``damping`` per step,
+    which gives the number of steps for ``tolerance``. Lineage is cut every
+    ``block`` steps.
     """
     w = edges.groupBy(F.col(src).alias("a"), F.col(dst).alias("b")).agg(
         F.sum(weight).cast("double").alias("w"))
     out = w.groupBy("a").agg(F.sum("w").alias("out_w"))
-    nodes = materialize(w.select(F.col("a").alias("node"))
-                        .unionByName(w.select(F.col("b").alias("node"))).distinct())
-    real = w.join(out, "a").select("a", "b", (F.col("w") / F.col("out_w")).alias("p"))
-    self_links = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"),
-                              F.lit(0.0).alias("p"))
-    to_null = nodes.join(out.withColumnRenamed("a", "node"), "node", "left_anti").select(
-        F.col("node").alias("a"), F.lit(None).cast("string").alias("b"), F.lit(1.0).alias("p"))
-    links = materialize(real.unionByName(self_links).unionByName(to_null))
-    n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
-    small = n <= single_task_max_nodes
-    prev = materialize(nodes.select("node", F.lit(1.0 / n).alias("score")))
-    steps = max(1, math.ceil(math.log(tolerance / 2) / math.log(damping)))
-    spark = edges.sparkSession
-    tag = uuid.uuid4().hex[:10]
-    links_view, scores_view = f"_pr_links_{tag}", f"_pr_scores_{tag}"
-    links.createOrReplaceTempView(links_view)
-    # Constraint inference walks the whole chained plan at every optimizer
-    # pass; it finds nothing useful here and dominates planning time.
-    previous_setting = spark.conf.get("spark.sql.constraintPropagation.enabled")
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    try:
-        done = 0
-        while done < steps:
-            k = min(block, steps - done)
-            prev.createOrReplaceTempView(scores_view)
-            prev = materialize(spark.sql(
-                _pagerank_block_sql(scores_view, links_view, k, n, damping, small)))
-            done += k
-    finally:
-        spark.conf.set("spark.sql.constraintPropagation.enabled", previous_setting)
-        spark.catalog.dropTempView(links_view)
-        spark.catalog.dropTempView(scores_view)
-    return prev
+    flows = w.join(out, "a").select("a", "b", (damping * F.col("w") / F.col("out_w")).alias("p"))
+    nodes = w.select(F.col("a").alias("node")).unionByName(
+        w.select(F.col("b").alias("node"))).distinct()
+    # A zero-weight self-link gives every node a row in each step.
+    links = materialize(flows.unionByName(
+        nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0.0).alias("p"))))
+    scores = nodes.select("node", F.lit(1.0).alias("x"))
+    steps = max(1, math.ceil(math.log(tolerance * (1 - damping) / 2) / math.log(damping)))
+    for step in range(1, steps + 1):
+        scores = links.join(scores, F.col("a") == F.col("node")).groupBy(
+            F.col("b").alias("node")).agg((1 + F.sum(F.col("x") * F.col("p"))).alias("x"))
+        if step % block == 0 or step == steps:
+            scores = materialize(scores)
+    total = scores.agg(F.sum("x").alias("total"))
+    return scores.crossJoin(F.broadcast(total)).select("node", (F.col("x") / F.col("total")).alias("score"))

@@ -1,6 +1,7 @@
 import numpy as np
 
 from contrail import jobs
+from contrail.operators.graph import connected_components
 from contrail.plans.flights import CURRENT_FLIGHTS_CTE
 from tests.compare import duck_rows
 
@@ -76,3 +77,13 @@ def test_distinct_tails_within_error(spark, mid_dir):
     assert set(got) == set(want.ORIGIN_AIRPORT)
     for a, n in zip(want.ORIGIN_AIRPORT, want.n):
         assert abs(got[a] - n) <= 0.05 * n, (a, got[a], n)
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(chain).collect()}
+    assert got == {**{i: 0 for i in range(201)}, 500: 500, 501: 500}
+
+
+def test_components_of_no_edges_are_empty(spark):
+    assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -41,3 +42,8 @@ def text_blocks(column: pa.Array, max_bytes: int = 4 << 20
         end = min(max(end, first + 1), len(texts))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
+
+
+def small_side(side: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A join side with narrow rows, broadcast if it is counted to have ``rows`` rows at most."""
+    return F.broadcast(side) if side.count() <= rows else side

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.fertility import fertility_rules
+from contrail.llm.lines import repeated_lines
 from contrail.llm.packing import pack
+from contrail.llm.resampling import importance_sample
 from contrail.llm.simhash import near_duplicates
+from contrail.llm.tiling import leaked_items
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +36,19 @@ def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents drawn for their likeness to good text, with their log importance."""
+    return importance_sample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"),
+                             name="log_importance").select("doc_id", "log_importance")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the matching tiles."""
+    return leaked_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer line of every document: the earliest equal or nearly equal line, and its links."""
+    return repeated_lines(_table(spark, tables_dir, "documents"))

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.fertility import fertility_rules
+from contrail.llm.licenses import license_scan
 from contrail.llm.lines import repeated_lines
 from contrail.llm.packing import pack
 from contrail.llm.resampling import importance_sample
 from contrail.llm.simhash import near_duplicates
 from contrail.llm.tiling import leaked_items
+from contrail.llm.token_counts import with_token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +54,13 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every longer line of every document: the earliest equal or nearly equal line, and its links."""
     return repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices found in every document."""
+    return license_scan(_table(spark, tables_dir, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and tokens of every document."""
+    return with_token_counts(_table(spark, tables_dir, "documents"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.extraction import with_main_text
 from contrail.llm.fertility import fertility_rules
 from contrail.llm.licenses import license_scan
 from contrail.llm.lines import repeated_lines
@@ -64,3 +65,9 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and tokens of every document."""
     return with_token_counts(_table(spark, tables_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return with_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html")).withColumn(
+        "n_chars", F.length("text").cast("long"))

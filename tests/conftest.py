@@ -21,10 +21,9 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="contrail-"))
     )
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="contrail-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

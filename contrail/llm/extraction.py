@@ -124,6 +124,7 @@ def with_main_text(pages: DataFrame, html: str = "html", name: str = "text", tre
     trees = trees or train(pages.sparkSession)
     where, rest = pages.columns.index(html), pages.drop(html)
     name = free_name(rest, name)
+    columns = [*rest.columns, name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,6 +133,6 @@ def with_main_text(pages: DataFrame, html: str = "html", name: str = "text", tre
                 texts = main_texts([Page(t or "") for t in rows.column(where).to_pylist()], trees)
                 yield pa.RecordBatch.from_arrays(
                     [*(c for n, c in enumerate(rows.columns) if n != where), pa.array(texts, pa.string())],
-                    names=[*rest.columns, name])
+                    names=columns)
 
     return pages.mapInArrow(run, T.StructType([*rest.schema, T.StructField(name, T.StringType())]))

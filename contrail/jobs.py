@@ -27,26 +27,31 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # -- gold star schema ---------------------------------------------------------
 
 def dim_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold airline dimension from the airline lookup."""
-    return fl.dim_airlines(_t(spark, tables_dir, "airlines"))
+    """Gold airline dimension, built from the airline lookup and stored as a versioned table."""
+    dimension = fl.dim_airlines(_t(spark, tables_dir, "airlines"))
+    return _stored(spark, "airlines_dim", dimension)
 
 
 def dim_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold airport dimension from the airport lookup."""
-    return fl.dim_airports(_t(spark, tables_dir, "airports"))
+    """Gold airport dimension, built from the airport lookup and stored as a versioned table."""
+    dimension = fl.dim_airports(_t(spark, tables_dir, "airports"))
+    return _stored(spark, "airports_dim", dimension)
 
 
 def fact_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold flights fact: silver flights with the three surrogate keys."""
-    return fl.fact_flights(
-        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"),
-        _t(spark, tables_dir, "airports"),
-    )
+    """Gold flights fact, stored together with both dimensions whose keys it carries."""
+    from contrail.plans.pipeline import store_star
+
+    return store_star(_warehouse(spark, "star"), fl.build_silver(_t(spark, tables_dir, "flights")),
+                      _t(spark, tables_dir, "airlines"), _t(spark, tables_dir, "airports")).read()
 
 
 def fact_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 100 rows of the gold fact."""
-    return fact_flights(spark, tables_dir).limit(100)
+    return fl.fact_flights(
+        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"),
+        _t(spark, tables_dir, "airports"),
+    ).limit(100)
 
 
 def latest_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +92,11 @@ def route_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.route_performance(current)
 
 
+def route_schedule_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of late arrivals per route and scheduled departure hour, to plan buffers with."""
+    return rp.route_schedule_reliability(_current(spark, tables_dir, ["DESTINATION_AIRPORT", "ARRIVAL_DELAY"]))
+
+
 def delay_cause_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay minutes per carrier by cause."""
     current = _current(spark, tables_dir, list(rp.DELAY_CAUSES.values()))
@@ -186,6 +196,13 @@ def _warehouse(spark: SparkSession, name: str):
     return Warehouse(spark, work_dir(spark, name))
 
 
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the versioned table ``name`` with ``rows`` and read it back."""
+    table = _warehouse(spark, name).table(name)
+    table.replace(rows)
+    return table.read()
+
+
 def _bronze_and_silver(spark: SparkSession, tables_dir: str, name: str):
     from contrail.plans.pipeline import build_silver_versions, land_bronze
 
@@ -275,7 +292,11 @@ AS_OF_INSTANT = "2025-07-01 00:00:00"
 
 
 def dim_airports_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Airport dimension with type-2 history from the change feed."""
+    """Airport dimension with type-2 history from the change feed, stored as a versioned table."""
+    return _stored(spark, "airports_history_dim", _airport_history(spark, tables_dir))
+
+
+def _airport_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contrail.plans.airports import dim_airports_scd2 as build
 
     return build(_t(spark, tables_dir, "airports"), _t(spark, tables_dir, "airport_changes"))
@@ -288,7 +309,7 @@ def airport_dimension_as_of(spark: SparkSession, tables_dir: str,
 
     from contrail.plans.airports import dimension_as_of
 
-    return dimension_as_of(dim_airports_scd2(spark, tables_dir),
+    return dimension_as_of(_airport_history(spark, tables_dir),
                            dt.datetime.fromisoformat(instant))
 
 
@@ -297,7 +318,7 @@ def fact_point_in_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     from contrail.plans.airports import point_in_time_keys
 
     return point_in_time_keys(_t(spark, tables_dir, "flights"),
-                              dim_airports_scd2(spark, tables_dir))
+                              _airport_history(spark, tables_dir))
 
 
 def stable_airport_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

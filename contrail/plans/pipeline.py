@@ -170,6 +170,14 @@ def bronze_partition_inventory(bronze: VersionedTable) -> DataFrame:
         F.col("MONTH").cast("int").alias("MONTH"), "NUM_ROWS", "NUM_FILES", "NUM_BYTES")
 
 
+def store_star(wh: Warehouse, silver: DataFrame, airlines: DataFrame, airports: DataFrame) -> VersionedTable:
+    """Replace both dimensions, then the fact joined to the dimensions just stored."""
+    replace_table(wh.table("airlines_dim"), fl.dim_airlines(airlines))
+    replace_table(wh.table("airports_dim"), fl.dim_airports(airports))
+    return replace_table(wh.table("flights_fact"), fl.build_fact(
+        silver, wh.table("airports_dim").read(), wh.table("airlines_dim").read()))
+
+
 # -- the full refresh -----------------------------------------------------------
 
 def refresh_star(wh: Warehouse, flights_csv: str, airlines_csv: str, airports_csv: str,
@@ -185,13 +193,9 @@ def refresh_star(wh: Warehouse, flights_csv: str, airlines_csv: str, airports_cs
         ("flights_bronze", lambda: ingest_flights_csv(wh, flights_csv)),
         ("lookups_bronze", lambda: ingest_lookups_csv(wh, airlines_csv, airports_csv)),
         ("flights_silver", lambda: build_silver_versions(wh.flights_bronze, wh.flights_silver)),
-        ("airlines_dim", lambda: replace_table(
-            wh.table("airlines_dim"), fl.dim_airlines(wh.airlines_bronze.read()))),
-        ("airports_dim", lambda: replace_table(
-            wh.table("airports_dim"), fl.dim_airports(wh.airports_bronze.read()))),
-        ("flights_fact", lambda: replace_table(wh.table("flights_fact"), fl.build_fact(
-            wh.flights_silver.read(SILVER_LABELLED), wh.table("airports_dim").read(),
-            wh.table("airlines_dim").read()))),
+        ("flights_fact", lambda: store_star(
+            wh, wh.flights_silver.read(SILVER_LABELLED), wh.airlines_bronze.read(),
+            wh.airports_bronze.read())),
     ]
     for name, step in steps:
         step()

@@ -52,6 +52,17 @@ def route_performance(current: DataFrame) -> DataFrame:
     )
 
 
+def route_schedule_reliability(current: DataFrame) -> DataFrame:
+    """Per directed route and scheduled hour: flights, arrivals, share of arrivals 15+ min late."""
+    hour = (F.col("SCHEDULED_DEPARTURE") / 100).cast("int")
+    return current.groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", hour.alias("HOUR")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("FLIGHTS"),
+        F.count("ARRIVAL_DELAY").cast("bigint").alias("ARRIVALS"),
+        (_count_if(F.col("ARRIVAL_DELAY") >= 15)
+         / F.nullif(F.count("ARRIVAL_DELAY"), F.lit(0))).cast("double").alias("LATE_SHARE"),
+    )
+
+
 DELAY_CAUSES = {
     "AIR_SYSTEM_MINUTES": "AIR_SYSTEM_DELAY",
     "SECURITY_MINUTES": "SECURITY_DELAY",
@@ -276,6 +287,13 @@ ROUTE_PERFORMANCE_SQL = _W + (
     "max(DISTANCE) AS MAX_DISTANCE FROM current_flights GROUP BY ORIGIN_AIRPORT, DESTINATION_AIRPORT"
 )
 
+ROUTE_SCHEDULE_RELIABILITY_SQL = _W + (
+    "SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, CAST(trunc(SCHEDULED_DEPARTURE / 100) AS INTEGER) AS HOUR, "
+    "count(*) AS FLIGHTS, count(ARRIVAL_DELAY) AS ARRIVALS, "
+    "count(*) FILTER (ARRIVAL_DELAY >= 15) / nullif(count(ARRIVAL_DELAY), 0) AS LATE_SHARE "
+    "FROM current_flights GROUP BY ALL"
+)
+
 DELAY_CAUSE_TOTALS_SQL = _W + (
     "SELECT AIRLINE, count(AIRLINE_DELAY) AS DELAYED_ARRIVALS, "
     + ", ".join(f"CAST(coalesce(sum({src}), 0) AS BIGINT) AS {name}"

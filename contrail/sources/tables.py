@@ -29,7 +29,7 @@ def create_parquet_table(
 ) -> DataFrame:
     """Create a database and an external Parquet table at ``location`` unless present.
 
-    Files are written by path with ``mode("ignore")``, so existing files are
+    Files are written only while the folder holds none, so existing files are
     never rewritten; the location is then registered in the catalog and its
     partitions made visible. Running again, or in a new session whose
     catalog has no entry yet, keeps the stored files and returns them.
@@ -37,11 +37,11 @@ def create_parquet_table(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{table}"
     if not _has_data(spark, location):
-        writer = df.write.mode("ignore")
+        writer = df.write.mode("append")
         if partition_by:
             # Group rows by partition value without capping parallelism at the
             # number of values: adaptive execution splits large partitions.
-            writer = df.hint("rebalance", *partition_by).write.mode("ignore").partitionBy(
+            writer = df.hint("rebalance", *partition_by).write.mode("append").partitionBy(
                 *partition_by)
         writer.parquet(location)
     if not spark.catalog.tableExists(name):

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import path_exists
+from contrail.session import list_dir, path_exists
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -115,6 +116,10 @@ class VersionedTable:
         column (file path, size, ...) is kept as a last column.
         """
         e = self.entry(version)
+        return self._read_folders(e, e["paths"], with_file_metadata)
+
+    def _read_folders(self, e: dict, folders, with_file_metadata: bool = False) -> DataFrame:
+        """The rows of a version that lie in some of its folders."""
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))
         parts = list(e["partition_by"] or [])
         reader = self.spark.read.schema(
@@ -122,7 +127,7 @@ class VersionedTable:
             if parts
             else schema
         )
-        paths = [f"{self.root}/{p}" for p in e["paths"]]
+        paths = [f"{self.root}/{p}" for p in folders]
         if not paths:
             empty = self.spark.createDataFrame([], schema)
             return empty.withColumn("_metadata", F.lit(None)) if with_file_metadata else empty
@@ -136,18 +141,18 @@ class VersionedTable:
         return df.select(*cols)
 
     # -- writing -----------------------------------------------------------
-    def _count_written(self, folder: str, schema: T.StructType, partition_by) -> int:
-        """Rows in a freshly written folder, counted from its Parquet files.
+    def _count_written(self, folders: list[str], schema: T.StructType, partition_by) -> int:
+        """Rows in some of the table's folders, counted from their Parquet files.
 
         A count reads no column data, only row-group metadata.
         """
-        data_cols = [f for f in schema.fields if f.name not in set(partition_by)]
-        if not data_cols:
-            data_cols = schema.fields
+        if not folders:
+            return 0
+        data_cols = [f for f in schema.fields if f.name not in set(partition_by)] or schema.fields
         reader = self.spark.read.schema(T.StructType(data_cols[:1]))
         if partition_by:
             reader = reader.option("recursiveFileLookup", "true")
-        return int(reader.parquet(f"{self.root}/{folder}").count())
+        return int(reader.parquet(*[f"{self.root}/{f}" for f in folders]).count())
 
     def _commit(self, version, operation, read_version, num_rows, schema, partition_by, paths,
                 note=None) -> int:
@@ -179,7 +184,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{folder}")
-        num_rows = self._count_written(folder, df.schema, partition_by)
+        num_rows = self._count_written([folder], df.schema, partition_by)
         return self._commit(version, operation, read_version, num_rows, df.schema, partition_by,
                             [folder], note)
 
@@ -198,23 +203,21 @@ class VersionedTable:
         """Remove rows whose predicate is TRUE; FALSE and NULL rows stay.
 
         On a partitioned table only the partitions holding matching rows are
-        rewritten (found with one filtered scan; at most one row per
-        partition value reaches the driver); the others keep their files.
+        rewritten (found with one filtered scan; one row per such
+        partition reaches the driver); the others keep their files.
         A delete that matches nothing still records a new version.
         """
         e = self.entry()
         parts = list(e["partition_by"] or [])
-        current = self.read()
         matches = F.coalesce(predicate, F.lit(False))
         if not parts:
-            return self.write_version(current.where(~matches), "DELETE", (), e["version"])
-        touched = [r.asDict() for r in current.where(matches).select(*parts).distinct().collect()]
+            return self.write_version(self.read().where(~matches), "DELETE", (), e["version"])
+        touched = self._folders_with(matches)
         if not touched:
             return self._commit(e["version"] + 1, "DELETE", e["version"], e["num_rows"],
                                 T.StructType.fromJson(json.loads(e["schema_json"])), parts,
                                 list(e["paths"]))
-        rewritten = current.where(_in_partitions(parts, touched) & ~matches)
-        return self.rebuild_partitions(rewritten, touched, operation="DELETE")
+        return self._replace_folders(self._read_folders(e, touched).where(~matches), touched, "DELETE")
 
     def append(self, df: DataFrame, note: str | None = None) -> int:
         """Add rows as a new version that reuses every earlier data folder."""
@@ -228,7 +231,7 @@ class VersionedTable:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{self.root}/{folder}")
-        added = self._count_written(folder, schema, parts)
+        added = self._count_written([folder], schema, parts)
         return self._commit(version, "APPEND", e["version"], e["num_rows"] + added, schema,
                             parts, list(e["paths"]) + [folder], note)
 
@@ -240,50 +243,42 @@ class VersionedTable:
         partitions keep pointing at their existing files, which are not
         rewritten.
         """
-        e = self.entry()
-        parts = list(e["partition_by"] or [])
-        if not parts:
+        if not self.entry()["partition_by"]:
             raise VersionError("partition rebuild needs a partitioned table")
+        listed = F.lit(False)
+        for values in touched:
+            same = F.lit(True)
+            for column, value in values.items():
+                same = same & F.col(column).eqNullSafe(F.lit(value))
+            listed = listed | same
+        return self._replace_folders(df, self._folders_with(listed), operation)
+
+    def _folders_with(self, condition) -> list[str]:
+        """Partition folders of the latest version that hold rows meeting ``condition``."""
+        folder = F.regexp_extract("_metadata.file_path", f"({VERSION_KEY}=[0-9]+/.*)/[^/]*$", 1)
+        rows = self.read(with_file_metadata=True).where(condition).select(folder.alias("folder")).distinct()
+        return sorted(unquote(r.folder) for r in rows.collect())
+
+    def _replace_folders(self, df: DataFrame, replaced: list[str], operation: str) -> int:
+        """Write ``df`` in the place of some partition folders; the others keep their files."""
+        e = self.entry()
+        parts = list(e["partition_by"])
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))
-        version = e["version"] + 1
-        folder = f"{VERSION_KEY}={version}"
+        folder = f"{VERSION_KEY}={e['version'] + 1}"
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        _balanced(aligned, parts).write.mode("overwrite").partitionBy(*parts).parquet(
-            f"{self.root}/{folder}"
-        )
-        touched_dirs = {"/".join(f"{k}={p[k]}" for k in parts) for p in touched}
-        kept = [p for p in _expand_partition_paths(self, e) if p.split("/", 1)[1] not in touched_dirs]
-        written = [f"{folder}/{d}" for d in sorted(touched_dirs)
-                   if path_exists(self.spark, f"{self.root}/{folder}/{d}")]
-        kept_rows = self.read(e["version"]).where(
-            ~_in_partitions(parts, touched)
-        ).count() if kept else 0
-        return self._commit(version, operation, e["version"],
-                            kept_rows + self._count_written(folder, schema, parts), schema,
-                            parts, kept + written)
-
-
-def _in_partitions(parts: list[str], touched: list[dict]):
-    cond = F.lit(False)
-    for p in touched:
-        c = F.lit(True)
-        for k in parts:
-            c = c & (F.col(k) == F.lit(p[k]))
-        cond = cond | c
-    return cond
-
-
-def _expand_partition_paths(table: VersionedTable, e: dict) -> list[str]:
-    """Partition folders (``contrail_version=<n>/<col>=<value>``) that make up a version."""
-    from contrail.session import list_dir
-
-    out = []
-    for p in e["paths"]:
-        if "/" in p:
-            out.append(p)
-        else:
-            out.extend(f"{p}/{n}" for n in list_dir(table.spark, f"{table.root}/{p}") if "=" in n)
-    return out
+        _balanced(aligned, parts).write.mode("overwrite").partitionBy(*parts).parquet(f"{self.root}/{folder}")
+        gone = set(replaced)
+        folders = [p for p in self._partition_folders([*e["paths"], folder], len(parts)) if p not in gone]
+        return self._commit(e["version"] + 1, operation, e["version"],
+                            self._count_written(folders, schema, parts), schema, parts, folders)
+
+    def _partition_folders(self, folders: list[str], depth: int) -> list[str]:
+        """``folders`` with each version's folder resolved into its partition folders."""
+        for level in range(depth):
+            folders = [f"{p}/{name}" if name else p for p in folders
+                       for name in ([n for n in list_dir(self.spark, f"{self.root}/{p}") if "=" in n]
+                                    if p.count("/") == level else [""])]
+        return folders
 
 
 def _balanced(df: DataFrame, partition_by) -> DataFrame:

@@ -1,12 +1,11 @@
 """A current-status table maintained from a stream of flight status reports.
 
-Each micro-batch reduces its reports to the latest per flight and appends
-them to the versioned status table, recording the batch id with the commit;
-a replayed batch id is skipped. Reads resolve the table to the latest report
-per flight, greatest (UPDATED_AT, UPDATE_ID) first, so the result does not
-depend on arrival order or repeats. Every ``compact_every`` batches the
-table is rewritten with one row per flight, which bounds the work a read
-does.
+The versioned table holds one row per flight, its latest report by greatest
+(UPDATED_AT, UPDATE_ID), and is partitioned by a hash of the flight id. A
+micro-batch rewrites only the partitions of its own flights. Taking the
+latest of stored and new reports gives the same rows however often or in
+whatever order reports arrive, so a batch that is replayed, or read again
+from a fresh checkpoint, changes nothing.
 """
 
 from __future__ import annotations
@@ -18,31 +17,26 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.plans.status import latest_reports
 from contrail.sources.versioned import VersionedTable
 
+BUCKET = "FLIGHT_BUCKET"
+BUCKETS = 32
+
 
 def current_status(table: VersionedTable) -> DataFrame:
     """One row per flight: its latest report."""
-    return latest_reports(table.read())
+    return table.read().drop(BUCKET)
 
 
-def upsert_batch(table: VersionedTable, reports: DataFrame, batch_id: int,
-                 compact_every: int = 8) -> None:
-    """Fold one batch of reports into the status table (idempotent per batch id)."""
-    note = f"batch={batch_id}"
-    if table.exists() and any(
-            e["note"] == note for e in [table.entry(v) for v in _versions(table)]):
-        return
-    latest = latest_reports(reports)
+def upsert_batch(table: VersionedTable, reports: DataFrame) -> None:
+    """Fold one batch of reports into the status table."""
+    latest = latest_reports(reports).withColumn(BUCKET, F.pmod(F.hash("FLIGHT_ID"), F.lit(BUCKETS)))
+    table.refresh()
     if not table.exists():
-        table.write_version(latest, "CREATE", note=note)
-    elif (batch_id + 1) % compact_every == 0:
-        merged = latest_reports(table.read().unionByName(latest))
-        table.write_version(merged, "MERGE", read_version=table.latest_version(), note=note)
-    else:
-        table.append(latest, note=note)
-
-
-def _versions(table: VersionedTable) -> list[int]:
-    return [r["version"] for r in table.history().select("version").collect()]
+        table.write_version(latest, "CREATE", [BUCKET])
+        return
+    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
+    stored = table.read().where(F.col(BUCKET).isin(touched))
+    table.rebuild_partitions(latest_reports(stored.unionByName(latest)), [{BUCKET: b} for b in touched],
+                             operation="MERGE")
 
 
 def start_status_upsert(spark: SparkSession, source_dir: str, schema: str, table_root: str,
@@ -53,7 +47,7 @@ def start_status_upsert(spark: SparkSession, source_dir: str, schema: str, table
     reports = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                .parquet(source_dir).where(F.col("FLIGHT_ID").isNotNull()))
     writer = reports.writeStream.foreachBatch(
-        lambda df, bid: upsert_batch(table, df, bid)).option("checkpointLocation", checkpoint_dir)
+        lambda df, _: upsert_batch(table, df)).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

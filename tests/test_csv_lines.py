@@ -112,3 +112,17 @@ def test_header_report(spark, mid_dir):
 def test_flight_row_validation(spark, mid_dir):
     assert_frames_match(jobs.flight_row_validation(spark, mid_dir), FLIGHT_ROW_VALIDATION_SQL,
                         mid_dir)
+
+
+def test_fields_split_outside_quotes(spark):
+    from pyspark.sql import functions as F
+
+    from contrail.sources.csv_lines import split_fields
+
+    # Made-up lines with the odd quoting that deliveries may hold.
+    cases = {
+        ",b,c": ["", "b", "c"], "a,,": ["a", "", ""], "": [""], 'x"y,z"w,b': ['x"y,z"w', "b"],
+        '"a""b",c': ['a"b', "c"], '"ab"cd,e': ['"ab"cd', "e"], '"a,b",c': ["a,b", "c"], 'a,"b,c': ["a", "b,c"], '"",b': ["", "b"],
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "line string").select("line", split_fields(F.col("line")).alias("f"))
+    assert {r.line: r.f for r in rows.collect()} == cases

@@ -23,3 +23,10 @@ def test_latest_records(spark, mid_dir):
 
 def test_dedup(spark, mid_dir):
     assert_frames_match(jobs.flight_dedup(spark, mid_dir), fl.FLIGHT_DEDUP_SQL, mid_dir)
+
+
+def test_preview_shows_rows_of_the_fact(spark, mid_dir):
+    fact = jobs.fact_flights(spark, mid_dir)
+    preview = jobs.fact_preview(spark, mid_dir).select(*fact.columns)
+    assert preview.count() == min(100, fact.count())
+    assert preview.exceptAll(fact).count() == 0

@@ -12,6 +12,7 @@ CASES = {
     "airline_monthly_performance": rp.AIRLINE_MONTHLY_PERFORMANCE_SQL,
     "airport_departure_performance": rp.AIRPORT_DEPARTURE_PERFORMANCE_SQL,
     "route_performance": rp.ROUTE_PERFORMANCE_SQL,
+    "route_schedule_reliability": rp.ROUTE_SCHEDULE_RELIABILITY_SQL,
     "delay_cause_totals": rp.DELAY_CAUSE_TOTALS_SQL,
     "cancellation_reasons_by_month": rp.CANCELLATION_REASONS_BY_MONTH_SQL,
     "departure_hour_profile": rp.DEPARTURE_HOUR_PROFILE_SQL,

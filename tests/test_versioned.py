@@ -98,3 +98,38 @@ def test_partitioned_delete_rewrites_only_matching_partitions(spark, tmp_path):
     assert by_month == {0: "0", 1: "1", 2: "1", 3: "0", 4: "0", 5: "0"}
     assert sorted(r.id for r in t.read().collect()) == [i for i in range(60) if i not in (1, 2)]
     assert t.read(0).count() == 60
+
+
+def test_delete_reaches_null_and_escaped_partition_values(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "odd"))
+    t.create(spark.createDataFrame(
+        [(1, None, 1), (2, None, 1), (3, "a:b %x", 1), (4, "a:b %x", 2), (5, "c", 1)], "id int, p string, q int"), ["p", "q"])
+    t.delete_where(F.col("id").isin(1, 3))
+    assert sorted(r.id for r in t.read().collect()) == [2, 4, 5] and t.entry()["num_rows"] == 3
+    t.rebuild_partitions(spark.createDataFrame([(6, None, 1)], "id int, p string, q int"), [{"p": None, "q": 1}])
+    assert sorted(r.id for r in t.read().collect()) == [4, 5, 6] and t.entry()["num_rows"] == 3
+
+
+def test_parquet_table_in_an_existing_empty_folder(spark, tmp_path):
+    from contrail.sources.tables import create_parquet_table
+
+    (tmp_path / "t").mkdir()
+    for rows in (10, 3):  # the second call finds files and keeps them
+        table = create_parquet_table(spark, spark.range(rows), "parquet_tests", "empty_folder", str(tmp_path / "t"))
+        assert table.count() == 10
+    spark.sql("DROP DATABASE parquet_tests CASCADE")
+
+
+def test_status_stream_keeps_one_row_per_flight(spark, tmp_path):
+    from datetime import datetime
+
+    from contrail.streaming.status_upsert import current_status, upsert_batch
+
+    reports = spark.createDataFrame(
+        [(i, f, datetime(2025, 1, d), f"s{i}") for i, f, d in [(1, 1, 1), (2, 1, 3), (3, 2, 1), (4, 1, 2), (5, 3, 1), (6, 2, 1)]],
+        "UPDATE_ID long, FLIGHT_ID long, UPDATED_AT timestamp, STATUS string")
+    t = VersionedTable(spark, str(tmp_path / "status"))
+    for ids in ([1, 3], [2, 5], [4, 6], [1, 3]):  # the first batch comes again
+        upsert_batch(t, reports.where(F.col("UPDATE_ID").isin(ids)))
+    assert sorted((r.FLIGHT_ID, r.UPDATE_ID) for r in current_status(t).collect()) == [(1, 2), (2, 6), (3, 5)]
+    assert t.read().count() == 3

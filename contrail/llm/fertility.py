@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.texts import byte_texts
+from contrail.llm.texts import byte_texts, small_side
 from contrail.llm.vocabulary import REMEMBERED_WORDS, byte_vocabulary, piece_vocabulary, tokenizer_dir
 from contrail.session import materialize
 
@@ -116,8 +116,8 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = materialize(measured(own, tokenizers).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))))
-    bands = rows.where(~F.col("base_failed")).groupBy("lang").agg(
-        *[F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"{m}_band") for m in MEASURES])
+    bands = materialize(rows.where(~F.col("base_failed")).groupBy("lang").agg(
+        *[F.percentile_approx(m, [0.25, 0.75], 10_000).alias(f"{m}_band") for m in MEASURES]))
 
     def inside(name: str) -> Column:
         low, high = F.col(f"{name}_band")[0], F.col(f"{name}_band")[1]
@@ -126,6 +126,6 @@ def fertility_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return F.col(name).between(low - reach, high + reach)
 
     fits = inside(MEASURES[0]) & inside(MEASURES[1]) & inside(MEASURES[2])
-    return rows.join(bands, "lang", "left").select(
+    return rows.join(small_side(bands), "lang", "left").select(
         "doc_id", *COLUMNS, "base_failed", (~F.col("base_failed") & F.coalesce(fits, F.lit(False))).alias("kept"),
         "lang", *MEASURES)

@@ -444,7 +444,8 @@ def arrival_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out flights scored by a late-arrival model trained on earlier months."""
     from contrail.plans.delay_model import train_and_score
 
-    _, scored = train_and_score(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airports"))
+    _, scored = train_and_score(_t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"),
+                                _t(spark, tables_dir, "airports"))
     return scored
 
 

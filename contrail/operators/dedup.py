@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def drop_exact_repeats(df: DataFrame, record_id: str) -> DataFrame:
     """Keep one row per record id, for tables where rows sharing an id are copies.
 
-    Planned as a hash aggregate with a map-side partial step, so a heavily
+    Planned as an aggregate with a map-side partial step, so a heavily
     repeated id is collapsed before the shuffle.
     """
     return df.dropDuplicates([record_id])

@@ -22,6 +22,12 @@ def assert_unique_keys(source: DataFrame, on: str) -> None:
         raise MergeConflictError(f"several source rows match {on} = {dup[0][on]}")
 
 
+def _shared_keys(target: DataFrame, source: DataFrame, on: str) -> DataFrame:
+    """The distinct keys of the target that the source's ``_m_key`` has too; no others are shuffled."""
+    return target.select(F.col(on).alias("_m_key")).join(
+        bounded_broadcast(source.select("_m_key")), "_m_key", "left_semi").distinct()
+
+
 def merge(target: DataFrame, source: DataFrame, on: str,
           update_columns: Sequence[str]) -> DataFrame:
     """Upsert ``source`` into ``target`` on the key ``on``.
@@ -32,9 +38,9 @@ def merge(target: DataFrame, source: DataFrame, on: str,
     every other column NULL. NULL keys never match.
 
     Planned as a left join of the target with the source plus an anti join of
-    the source against the target's keys, so the wide target is joined
-    without a full outer join and, when the source is small enough, without
-    being shuffled at all.
+    the source against those of its keys that the target has, so the wide
+    target is joined without a full outer join and, when the source is small
+    enough, without being shuffled at all.
     """
     assert_unique_keys(source, on)
     update_columns = list(update_columns)
@@ -48,8 +54,7 @@ def merge(target: DataFrame, source: DataFrame, on: str,
         if c in update_columns else F.col(c)
         for c in target.columns
     ])
-    target_keys = target.select(F.col(on).alias("_m_key")).where(F.col("_m_key").isNotNull()).distinct()
-    inserted = src.join(target_keys, "_m_key", "left_anti")
+    inserted = src.join(_shared_keys(target, src, on), "_m_key", "left_anti")
     types = dict(target.dtypes)
     inserted = inserted.select(*[
         F.col("_m_key").cast(types[c]).alias(c) if c == on
@@ -68,7 +73,6 @@ def classify_changes(target: DataFrame, source: DataFrame, on: str) -> DataFrame
     existing = flagged.select(
         F.col(on), F.when(F.col("_m_hit"), F.lit("update")).otherwise(F.lit("untouched"))
         .alias("CHANGE_CLASS"))
-    target_keys = target.select(F.col(on).alias("_m_key")).distinct()
-    new = source.select(F.col(on).alias("_m_key")).join(target_keys, "_m_key", "left_anti")
+    new = source.select(F.col(on).alias("_m_key")).join(_shared_keys(target, keys, on), "_m_key", "left_anti")
     return existing.unionByName(
         new.select(F.col("_m_key").alias(on), F.lit("insert").alias("CHANGE_CLASS")))

@@ -1,21 +1,13 @@
-"""Data-quality operators: NULL profiles, row counts and previews."""
+"""Data-quality operators: NULL profiles and row counts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def any_null(columns: Sequence[str]) -> Column:
-    """TRUE where any of ``columns`` is NULL (a predicate Parquet scans can push down)."""
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.col(c).isNull()
-    return cond
-
-
 def row_count(df: DataFrame) -> DataFrame:
     """One row with the number of rows (NUM_ROWS)."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("NUM_ROWS"))
@@ -56,11 +48,6 @@ def _unpivot(one_row: DataFrame, columns: Sequence[str], value: str) -> DataFram
     return one_row.select(rows).select("_r.COLUMN_NAME", f"_r.{value}")
 
 
-def preview(df: DataFrame, n: int = 100) -> DataFrame:
-    """Any ``n`` rows of ``df`` (a limit pushed into the scan; no order implied)."""
-    return df.limit(n)
-
-
 def column_null_profile_sql(table: str, columns: Sequence[str]) -> str:
     """Reference SQL (DuckDB dialect) for ``column_null_profile`` over ``table``."""
     return " UNION ALL ".join(

@@ -11,6 +11,7 @@ from contrail.plans.flights import LABEL_SQL, MINUTES_SQL, clean_flights
 from contrail.schema import (
     AIRPORT_ATTRIBUTES, CLOCK_COLUMNS, CSV_COLUMNS, LABELLED_CLOCKS, NATURAL_KEY,
 )
+from contrail.sources.tables import read_checked, store_checked
 
 
 def clock_conversion_check(flights: DataFrame) -> DataFrame:
@@ -230,14 +231,11 @@ NULL_GROUP_COUNT_SQL = (
 
 def split_valid_rows(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
                      root: str) -> DataFrame:
-    """Store rows passing every rule in ``<root>/clean`` and failing rows with REASONS in
-    ``<root>/quarantine``; return the stored quarantine rows (FLIGHT_ID, REASONS)."""
-    spark = flights.sparkSession
-    checked = flight_row_checks(flights, airlines, airports).persist()
-    try:
-        checked.where(F.size("REASONS") == 0).drop("REASONS").write.mode("overwrite").parquet(
-            f"{root}/clean")
-        checked.where(F.size("REASONS") > 0).write.mode("overwrite").parquet(f"{root}/quarantine")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{root}/quarantine").select("FLIGHT_ID", "REASONS")
+    """Store rows passing every rule apart from failing rows with their REASONS, in one pass.
+
+    Returns the stored failing rows (FLIGHT_ID, REASONS).
+    """
+    checked = flight_row_checks(flights, airlines, airports)
+    store_checked(checked, F.size("REASONS") > 0, f"{root}/flights")
+    return read_checked(flights.sparkSession, f"{root}/flights", checked.schema, "quarantine").select(
+        "FLIGHT_ID", "REASONS")

@@ -6,12 +6,15 @@ destination (one-hot), and the airports' coordinates. The model is a
 logistic regression fitted by distributed L-BFGS; the feature pipeline and
 the fit run on the executors, and only the coefficients reach the driver.
 
-Training uses flights of the months before ``holdout_from_month`` and scores
-the later months, the way the model would be used on flights not yet flown.
+Training uses flights before a day and scores the later ones, the way the model
+would be used on flights not yet flown. Carriers missing from the airlines table
+count as one.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,9 +23,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.functions import hhmm_to_minutes
+from contrail.functions import flight_date, hhmm_to_minutes
 from contrail.operators.keys import bounded_broadcast
 from contrail.plans.flights import current_records
+from contrail.session import materialize
 
 LATE_MINUTES = 15
 CATEGORICAL = ["AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DAY_OF_WEEK"]
@@ -30,13 +34,19 @@ NUMERIC = ["MONTH", "DEP_HOUR", "ARR_HOUR", "SCHEDULED_TIME", "DISTANCE",
            "ORIGIN_LAT", "ORIGIN_LON", "DEST_LAT", "DEST_LON"]
 
 
-def training_rows(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def training_rows(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Current flight records with an arrival delay, schedule features and the label."""
     coords = airports.groupBy("IATA_CODE").agg(
         F.avg("LATITUDE").alias("lat"), F.avg("LONGITUDE").alias("lon"))
     coords = bounded_broadcast(coords)
-    rows = current_records(flights).where(F.col("ARRIVAL_DELAY").isNotNull()).select(
-        "FLIGHT_ID", "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
+    carriers = bounded_broadcast(airlines.select(F.col("IATA_CODE").alias("_carrier")).dropna().distinct())
+    current = current_records(flights, ["ARRIVAL_DELAY", "DESTINATION_AIRPORT", "DAY_OF_WEEK", "SCHEDULED_ARRIVAL",
+                                        "SCHEDULED_TIME", "DISTANCE"])
+    current = current.where(F.col("ARRIVAL_DELAY").isNotNull()).join(
+        carriers, F.col("AIRLINE") == F.col("_carrier"), "left")
+    rows = current.select(
+        "FLIGHT_ID", flight_date().alias("FLIGHT_DATE"), F.coalesce("_carrier", F.lit("?")).alias("AIRLINE"),
+        "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
         F.coalesce(F.col("DAY_OF_WEEK").cast("string"), F.lit("?")).alias("DAY_OF_WEEK"),
         F.col("MONTH").cast("double").alias("MONTH"),
         F.floor(hhmm_to_minutes("SCHEDULED_DEPARTURE") / 60).cast("double").alias("DEP_HOUR"),
@@ -73,18 +83,20 @@ def pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def train_and_score(flights: DataFrame, airports: DataFrame,
-                    holdout_from_month: int = 10) -> tuple[PipelineModel, DataFrame]:
-    """Fit on earlier months, score the held-out later months.
+def train_and_score(flights: DataFrame, airlines: DataFrame, airports: DataFrame,
+                    holdout_from: dt.date | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit on earlier flights, score those from the day ``holdout_from`` on.
 
+    Without a day, the last three calendar months of the flights are held out.
     Returns the fitted model and the scored rows (FLIGHT_ID, ACTUAL,
     PROBABILITY, PREDICTED).
     """
-    rows = training_rows(flights, airports)
-    train = rows.where(F.col("MONTH") < holdout_from_month)
-    held_out = rows.where(F.col("MONTH") >= holdout_from_month)
-    model = pipeline().fit(train)
-    scored = model.transform(held_out).select(
+    rows = materialize(training_rows(flights, airlines, airports))
+    if holdout_from is None:
+        holdout_from = rows.agg(F.add_months(F.trunc(F.max("FLIGHT_DATE"), "month"), -2)).first()[0]
+    held = F.coalesce(F.col("FLIGHT_DATE") >= F.lit(holdout_from), F.lit(False))
+    model = pipeline().fit(rows.where(~held))
+    scored = model.transform(rows.where(held)).select(
         "FLIGHT_ID", F.col("label").cast("int").alias("ACTUAL"),
         vector_to_array("probability")[1].alias("PROBABILITY"),
         F.col("prediction").cast("int").alias("PREDICTED"),

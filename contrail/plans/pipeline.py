@@ -216,8 +216,7 @@ def _mark(table: VersionedTable):
     return dt.datetime.fromisoformat(note) if note else None
 
 
-def _commit_append(table: VersionedTable, rows: DataFrame, mark, partition_by) -> None:
-    note = mark.isoformat() if mark else None
+def _commit_append(table: VersionedTable, rows: DataFrame, note: str, partition_by) -> None:
     if not table.exists():
         table.write_version(rows, "CREATE", partition_by, note=note)
     else:
@@ -228,11 +227,12 @@ def append_new_flights(wh: Warehouse, arrived: DataFrame, airlines: DataFrame,
                        airports: DataFrame, stop_after_silver: bool = False) -> VersionedTable:
     """Extend silver and the fact with the flights received since the last run.
 
-    Each table records, in the commit row of every version it writes, the
-    largest RECEIVED_AT it has taken in. A run reads only rows above that
-    mark; the fact takes its new rows from silver above the fact's own mark,
-    so a run that stopped between the two appends finishes on the next run
-    without adding anything twice. Dimensions are built once and kept.
+    Silver records, in the commit row of every version it writes, the largest
+    RECEIVED_AT it has taken in, and a run reads only rows above that mark.
+    The fact records the version of silver it has taken in, and reads only
+    the folders that silver has added since, so a run that stopped between the
+    two appends finishes on the next run without adding anything twice.
+    Dimensions are built once and kept.
     """
     silver, fact = wh.table("flights_silver_incr"), wh.table("flights_fact_incr")
     dims = {"airlines_dim": lambda: fl.dim_airlines(airlines),
@@ -245,19 +245,16 @@ def append_new_flights(wh: Warehouse, arrived: DataFrame, airlines: DataFrame,
     fresh = arrived if mark is None else arrived.where(F.col("RECEIVED_AT") > ntz_literal(mark))
     new_mark = fresh.agg(F.max("RECEIVED_AT")).first()[0]
     if new_mark is not None:
-        _commit_append(silver, fl.build_silver(fresh), new_mark, ["MONTH"])
+        _commit_append(silver, fl.build_silver(fresh), new_mark.isoformat(), ["MONTH"])
     if stop_after_silver or not silver.exists():
         return fact
 
-    fact_mark = _mark(fact)
-    silver_mark = _mark(silver)
-    if fact_mark is None or (silver_mark is not None and silver_mark > fact_mark):
-        pending = silver.read()
-        if fact_mark is not None:
-            pending = pending.where(F.col("RECEIVED_AT") > ntz_literal(fact_mark))
+    done, latest = int(fact.entry()["note"]) if fact.exists() else None, silver.latest_version()
+    if done is None or done < latest:
+        pending = silver.read() if done is None else silver.read_added(done)
         keyed = fl.build_fact(pending, wh.table("airports_dim").read(),
                               wh.table("airlines_dim").read())
-        _commit_append(fact, keyed, silver_mark, ())
+        _commit_append(fact, keyed, str(latest), ())
     return fact
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators.dedup import latest_per_key
 from contrail.operators.merge import classify_changes, merge
 from contrail.schema import FLIGHT_COLUMNS, STATUS_COLUMNS
+from contrail.session import materialize
 
 
 def latest_reports(updates: DataFrame) -> DataFrame:
@@ -18,12 +19,13 @@ def latest_reports(updates: DataFrame) -> DataFrame:
 
 def status_upsert(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the latest status report of each flight to the flights table."""
-    return merge(flights, latest_reports(updates), "FLIGHT_ID", STATUS_COLUMNS)
+    return merge(flights, materialize(latest_reports(updates)), "FLIGHT_ID", STATUS_COLUMNS)
 
 
 def status_change_classes(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """Classify each upsert row as 'update', 'untouched' or 'insert'."""
-    return classify_changes(flights, latest_reports(updates), "FLIGHT_ID")
+    reported = updates.select("FLIGHT_ID").dropna().distinct()
+    return classify_changes(flights, materialize(reported), "FLIGHT_ID")
 
 
 _LATEST_CTE = (

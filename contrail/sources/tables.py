@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.session import list_dir, path_exists
 
@@ -19,6 +20,18 @@ def register_views(spark: SparkSession, **frames: DataFrame) -> None:
         df.createOrReplaceTempView(name)
 
 
+def store_checked(df: DataFrame, failed: Column, folder: str) -> None:
+    """Store checked rows in one pass: ``STORED_AS=quarantine`` for failing rows, else ``clean``."""
+    outcome = F.when(failed, F.lit("quarantine")).otherwise(F.lit("clean"))
+    df.withColumn("STORED_AS", outcome).write.mode("overwrite").partitionBy("STORED_AS").parquet(folder)
+
+
+def read_checked(spark: SparkSession, folder: str, schema: T.StructType, stored_as: str) -> DataFrame:
+    """The ``clean`` or ``quarantine`` rows below a folder of ``store_checked``; only their files are read."""
+    stored = spark.read.schema(T.StructType([*schema, T.StructField("STORED_AS", T.StringType())]))
+    return stored.parquet(folder).where(F.col("STORED_AS") == stored_as).select(*schema.names)
+
+
 def create_parquet_table(
     spark: SparkSession,
     df: DataFrame,

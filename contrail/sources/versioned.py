@@ -118,6 +118,11 @@ class VersionedTable:
         e = self.entry(version)
         return self._read_folders(e, e["paths"], with_file_metadata)
 
+    def read_added(self, since: int) -> DataFrame:
+        """The rows appended after version ``since``, read from their own folders only."""
+        e, known = self.entry(), set(self.entry(since)["paths"])
+        return self._read_folders(e, [p for p in e["paths"] if p not in known])
+
     def _read_folders(self, e: dict, folders, with_file_metadata: bool = False) -> DataFrame:
         """The rows of a version that lie in some of its folders."""
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))

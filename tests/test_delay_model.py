@@ -30,7 +30,8 @@ def test_model_learns_planted_signal(spark):
         [("AAA", "a", "c", "s", "US", 1.0, 2.0), ("BBB", "b", "c", "s", "US", 3.0, 4.0)],
         "IATA_CODE string, AIRPORT string, CITY string, STATE string, COUNTRY string, "
         "LATITUDE double, LONGITUDE double")
-    _, scored = train_and_score(flights, airports)
+    _, scored = train_and_score(
+        flights, spark.createDataFrame([("X1", "x"), ("Y2", "y")], "IATA_CODE string, AIRLINE string"), airports)
     scored = scored.cache()
     held_out = flights.where(F.col("MONTH") >= 10).count()
     assert scored.count() == held_out

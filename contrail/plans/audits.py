@@ -75,7 +75,7 @@ def dimension_code_audit(airlines: DataFrame, airports: DataFrame) -> DataFrame:
 
 def orphan_status_reports(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """Status reports without a flight id, or whose id no flight record carries."""
-    known = flights.select("FLIGHT_ID").distinct()
+    known = flights.select("FLIGHT_ID")
     no_id = updates.where(F.col("FLIGHT_ID").isNull()).withColumn(
         "PROBLEM", F.lit("no_flight_id"))
     unknown = updates.where(F.col("FLIGHT_ID").isNotNull()).join(

@@ -50,13 +50,8 @@ def approx_distinct_tails(flights: DataFrame) -> DataFrame:
     for airports served by a few dozen aircraft, above the 5 % this report
     allows.
     """
-    pairs = flights.where(F.col("TAIL_NUMBER").isNotNull()).select(
-        "ORIGIN_AIRPORT", "TAIL_NUMBER").distinct()
-    counts = pairs.groupBy("ORIGIN_AIRPORT").agg(
-        F.count(F.lit(1)).cast("bigint").alias("DISTINCT_TAILS"))
-    airports = flights.select("ORIGIN_AIRPORT").distinct()
-    return airports.join(counts, "ORIGIN_AIRPORT", "left").select(
-        "ORIGIN_AIRPORT", F.coalesce("DISTINCT_TAILS", F.lit(0).cast("bigint")).alias("DISTINCT_TAILS"))
+    pairs = flights.select("ORIGIN_AIRPORT", "TAIL_NUMBER").distinct()
+    return pairs.groupBy("ORIGIN_AIRPORT").agg(F.count("TAIL_NUMBER").alias("DISTINCT_TAILS"))
 
 
 # Reference SQL (DuckDB dialect): the distinct-aircraft count is exact.

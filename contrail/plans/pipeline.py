@@ -74,7 +74,8 @@ def build_silver_versions(bronze: VersionedTable, silver: VersionedTable) -> Ver
     if silver.latest_version() == SILVER_CLONED:
         silver.delete_where(fl.missing_actuals(silver.read(SILVER_CLONED)))
     if silver.latest_version() == SILVER_CLEANED:
-        silver.replace(fl.label_flights(silver.read(SILVER_CLEANED)), read_version=SILVER_CLEANED)
+        silver.replace(fl.label_flights(silver.read(SILVER_CLEANED)),
+                       silver.entry()["partition_by"] or (), read_version=SILVER_CLEANED)
     return silver
 
 

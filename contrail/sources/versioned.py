@@ -185,7 +185,8 @@ class VersionedTable:
         version = (self.latest_version() if self.exists() else None)
         version = 0 if version is None else version + 1
         folder = f"{VERSION_KEY}={version}"
-        writer = _balanced(df, partition_by).write.mode("overwrite")
+        # A clone's rows are read from files that are grouped by partition already.
+        writer = (df if operation == "CLONE" else _balanced(df, partition_by)).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{folder}")

@@ -53,7 +53,7 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every longer line of every document: the earliest equal or nearly equal line, and its links."""
+    """Every line of every document: the earliest equal or nearly equal line, and its links."""
     return repeated_lines(_table(spark, tables_dir, "documents"))
 
 

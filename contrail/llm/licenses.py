@@ -31,7 +31,7 @@ NOTICES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("all-rights-reserved", "Copyright. All rights reserved."),
+    ("all-rights-reserved", "All rights reserved."),
 ]
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Diagonals this close are one notice with words added or left out.
@@ -63,8 +63,9 @@ def license_spans(docs: DataFrame, text: str = "text") -> DataFrame:
 
     ``text_key`` is ``xxhash64`` of the text. Each word pair that a document
     shares with a template votes for the difference of their positions. A
-    phrase needs all its pairs on one such diagonal. For a notice, diagonals
-    up to MERGE_WITHIN apart are merged, and the share MIN_SHARE of its pairs
+    phrase needs all its pairs on one such diagonal, and so does a notice of
+    MERGE_WITHIN pairs or fewer. For a longer notice, diagonals up to
+    MERGE_WITHIN apart are merged, and the share MIN_SHARE of its pairs
     must lie within a span not much longer than the notice. ``first_word`` is
     where a phrase or the votes of a notice begin, ``last_word`` where the last
     vote stands.
@@ -77,7 +78,8 @@ def license_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     diagonals = votes.groupBy("text_key", "template", "label", "phrase", "pairs", "diagonal").agg(
         F.count(F.lit(1)).alias("n"), F.min("position").alias("first_word"), F.max("position").alias("last_word"))
     in_text = W.Window.partitionBy("text_key", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_text) > F.when(F.col("phrase"), 0).otherwise(MERGE_WITHIN)
+    whole = F.col("phrase") | (F.col("pairs") <= MERGE_WITHIN)
+    apart = F.col("diagonal") - F.lag("diagonal").over(in_text) > F.when(whole, 0).otherwise(MERGE_WITHIN)
     merged = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("place", F.sum("new").over(in_text))
               .groupBy("text_key", "template", "label", "phrase", "pairs", "place")
@@ -86,7 +88,7 @@ def license_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     share = F.least(F.col("n") / F.col("pairs"), F.lit(1.0))
     compact = F.col("last_word") - F.col("first_word") < F.col("pairs") + 2 * MERGE_WITHIN
     return merged.withColumn("share", share).where(
-        F.when(F.col("phrase"), F.col("n") == F.col("pairs")).otherwise((share >= MIN_SHARE) & compact)).select(
+        F.when(whole, F.col("n") == F.col("pairs")).otherwise((share >= MIN_SHARE) & compact)).select(
         "text_key", "label", "phrase", "first_word", "last_word", "share")
 
 

@@ -34,6 +34,13 @@ def test_changed_notice_is_found_by_its_diagonals(spark):
     assert rows[1].labels == ""
 
 
+def test_reserved_rights_need_no_word_before_them(spark):
+    texts = ["All rights reserved.", "Copyright 2024 Name. All rights reserved.", "all rights, all rights", "rights reserved"]
+    rows = {r.doc_id: r for r in license_scan(documents(spark, texts)).collect()}
+    assert [rows[i].labels for i in range(4)] == ["all-rights-reserved"] * 2 + [""] * 2
+    assert not any(r.n_base or r.base_labels for r in rows.values())
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert license_scan(docs).count() == docs.count()

@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.divergence import source_divergence
 from contrail.llm.extraction import with_main_text
 from contrail.llm.fertility import fertility_rules
 from contrail.llm.licenses import license_scan
 from contrail.llm.lines import repeated_lines
 from contrail.llm.packing import pack
 from contrail.llm.resampling import importance_sample
+from contrail.llm.sharding import shuffled_shards
 from contrail.llm.simhash import near_duplicates
 from contrail.llm.tiling import leaked_items
 from contrail.llm.token_counts import with_token_counts
@@ -71,3 +73,21 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return with_main_text(_table(spark, tables_dir, "pages").select("page_id", "url", "html")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
+    """The shard and place of every document after a full shuffle.
+
+    ``size`` is the bytes of the text and one more. Row counts of shards differ
+    by one at most (``law`` is ``rows``), so there is no ``grown_shard``.
+    """
+    rows = shuffled_shards(_table(spark, tables_dir, "documents"), shards)
+    text = F.coalesce("text", F.lit(""))
+    return rows.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in words, and the words that each favours."""
+    return source_divergence(_table(spark, tables_dir, "documents"))

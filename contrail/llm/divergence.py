@@ -46,16 +46,18 @@ class Digests(dict):
         return value
 
 
-def _words(docs: DataFrame, bits: int, rows_of, schema: str) -> DataFrame:
-    """What ``rows_of`` gives for each run of (lang, source, text) rows: lists for the columns of ``schema``."""
+def _words(docs: DataFrame, schema: str, found) -> DataFrame:
+    """What ``found`` yields for the (lang, source, words) of a task's rows: lists for the columns of ``schema``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = Digests(bits)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, list[str]]]:
         for batch in batches:
             for start in range(0, len(batch), 500):
-                columns = (c.to_pylist() for c in batch.slice(start, 500).columns)
-                found = rows_of(((a, b, WORD.findall(t.encode().lower().decode())) for a, b, t in zip(*columns)), digests)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(found, kinds)], names=names)
+                for lang, source, text in zip(*(c.to_pylist() for c in batch.slice(start, 500).columns)):
+                    yield lang, source, WORD.findall(text.encode().lower().decode())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in found(texts(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     names = [c.split()[0] for c in schema.split(", ")]
     kinds = [pa.int64() if c.endswith(" long") else pa.string() for c in schema.split(", ")]
@@ -63,33 +65,44 @@ def _words(docs: DataFrame, bits: int, rows_of, schema: str) -> DataFrame:
 
 
 def _counted(docs: DataFrame, bits: int, by_text: bool = False) -> DataFrame:
-    """(lang, source, digest, n, docs): occurrences and documents, added up per run of documents.
+    """(lang, source, digest, n, docs): occurrences and documents, added up within a task.
 
-    With ``by_text`` the words themselves are counted, and a column ``word`` follows.
+    With ``by_text`` words that share a digest stay apart, and a column ``word`` follows.
     """
 
-    def rows_of(texts, digests: Digests) -> tuple:
-        n, docs_with = defaultdict(Counter), defaultdict(Counter)
-        for lang, source, words in texts:
-            own = Counter(words if by_text else map(digests.__getitem__, words))
-            n[lang, source].update(own)
-            docs_with[lang, source].update(own.keys())
-        rows = [(*group, digests[k] if by_text else k, c, docs_with[group][k], *[k] * by_text)
-                for group, own in n.items() for k, c in own.items()]
-        return tuple(zip(*rows)) if rows else ([],) * (5 + by_text)
+    def found(texts) -> Iterator[tuple]:
+        digests, n, docs_with = Digests(bits), defaultdict(Counter), defaultdict(Counter)
+
+        def counted() -> Iterator[tuple]:
+            for (lang, source), own in n.items():
+                words, size = list(own), len(own)
+                yield ([lang] * size, [source] * size, [digests[w] for w in words], list(own.values()),
+                       [docs_with[lang, source][w] for w in words], words)
+            n.clear(), docs_with.clear()
+
+        for i, (lang, source, words) in enumerate(texts, 1):
+            n[lang, source].update(words)
+            docs_with[lang, source].update(set(words))
+            if i % 200 == 0 and sum(map(len, n.values())) > REMEMBERED_WORDS:
+                yield from counted()
+        yield from counted()
 
-    schema = "lang string, source string, digest long, n long, docs long" + ", word string" * by_text
-    return _words(docs, bits, rows_of, schema)
+    return _words(docs, "lang string, source string, digest long, n long, docs long" + ", word string" * by_text, found)
 
 
 def _spelled(docs: DataFrame, digests: DataFrame, bits: int) -> DataFrame:
     """(digest, low, high): the smallest and the largest word of some digests."""
 
-    def rows_of(texts, known: Digests) -> tuple:
-        words = list({w for _, _, own in texts for w in own})
-        return [known[w] for w in words], words
+    def found(texts) -> Iterator[tuple]:
+        known, seen = Digests(bits), set()
+        for _, _, words in texts:
+            seen.update(words)
+            if len(seen) > REMEMBERED_WORDS:
+                yield [known[w] for w in seen], list(seen)
+                seen.clear()
+        yield [known[w] for w in seen], list(seen)
 
-    return (_words(docs, bits, rows_of, "digest long, word string").join(small_side(digests), "digest", "left_semi")
+    return (_words(docs, "digest long, word string", found).join(small_side(digests), "digest", "left_semi")
             .groupBy("digest").agg(F.min("word").alias("low"), F.max("word").alias("high")))
 
 

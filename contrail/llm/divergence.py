@@ -27,23 +27,15 @@ PRIOR = 5
 SCALE = 1_000_000_000
 TOP = 50
 WORD = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
-REMEMBERED_WORDS = 500_000
+#: Different words that a task counts before it passes them on.
+HELD_WORDS = 500_000
 #: Cells of the table of words by sources that one task compares at a time.
 BLOCK_CELLS = 500_000
 
 
-class Digests(dict):
-    """The signed digest of a word, remembered for the next time."""
-
-    def __init__(self, bits: int) -> None:
-        self.shift = 64 - bits
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = int(np.uint64(xxhash.xxh64_intdigest(word.encode("utf-8", "replace")) >> self.shift).view(np.int64))
-        self[word] = value
-        return value
+def digests(words: list[str], bits: int) -> np.ndarray:
+    """The first ``bits`` bits of each word's XXH64, as signed numbers."""
+    return (np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def _words(docs: DataFrame, schema: str, found) -> DataFrame:
@@ -57,7 +49,8 @@ def _words(docs: DataFrame, schema: str, found) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in found(texts(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, k)
+                                              for c, k in zip(columns, kinds)], names=names)
 
     names = [c.split()[0] for c in schema.split(", ")]
     kinds = [pa.int64() if c.endswith(" long") else pa.string() for c in schema.split(", ")]
@@ -71,38 +64,38 @@ def _counted(docs: DataFrame, bits: int, by_text: bool = False) -> DataFrame:
     """
 
     def found(texts) -> Iterator[tuple]:
-        digests, n, docs_with = Digests(bits), defaultdict(Counter), defaultdict(Counter)
+        n, docs_with = defaultdict(Counter), defaultdict(Counter)
 
         def counted() -> Iterator[tuple]:
             for (lang, source), own in n.items():
-                words, size = list(own), len(own)
-                yield ([lang] * size, [source] * size, [digests[w] for w in words], list(own.values()),
-                       [docs_with[lang, source][w] for w in words], words)
+                words = list(own)
+                yield (pa.repeat(lang, len(own)), pa.repeat(source, len(own)), digests(words, bits), list(own.values()),
+                       list(map(docs_with[lang, source].__getitem__, words)), words)
             n.clear(), docs_with.clear()
 
         for i, (lang, source, words) in enumerate(texts, 1):
             n[lang, source].update(words)
             docs_with[lang, source].update(set(words))
-            if i % 200 == 0 and sum(map(len, n.values())) > REMEMBERED_WORDS:
+            if i % 200 == 0 and sum(map(len, n.values())) > HELD_WORDS:
                 yield from counted()
         yield from counted()
 
     return _words(docs, "lang string, source string, digest long, n long, docs long" + ", word string" * by_text, found)
 
 
-def _spelled(docs: DataFrame, digests: DataFrame, bits: int) -> DataFrame:
-    """(digest, low, high): the smallest and the largest word of some digests."""
+def _spelled(docs: DataFrame, kept: DataFrame, bits: int) -> DataFrame:
+    """(digest, low, high): the smallest and the largest word of the digests in ``kept``."""
 
     def found(texts) -> Iterator[tuple]:
-        known, seen = Digests(bits), set()
+        seen = set()
         for _, _, words in texts:
             seen.update(words)
-            if len(seen) > REMEMBERED_WORDS:
-                yield [known[w] for w in seen], list(seen)
+            if len(seen) > HELD_WORDS:
+                yield digests(list(seen), bits), list(seen)
                 seen.clear()
-        yield [known[w] for w in seen], list(seen)
+        yield digests(list(seen), bits), list(seen)
 
-    return (_words(docs, "digest long, word string", found).join(small_side(digests), "digest", "left_semi")
+    return (_words(docs, "digest long, word string", found).join(small_side(kept), "digest", "left_semi")
             .groupBy("digest").agg(F.min("word").alias("low"), F.max("word").alias("high")))
 
 

@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions import register_functions
 from contrail.operators import quality
 from contrail.plans import audits as au
+from contrail.plans import connections as cn
 from contrail.plans import flights as fl
 from contrail.plans import reports as rp
-from contrail.sources.tables import read_input
+from contrail.sources.tables import read_input, register_views
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -140,6 +142,29 @@ def airline_daily_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.airline_daily_rank(current)
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled connections per airport and carrier, and those that delays broke."""
+    return cn.missed_connections(_current(spark, tables_dir, [
+        "DESTINATION_AIRPORT", "SCHEDULED_ARRIVAL", "CANCELLED", "DEPARTURE_DELAY", "ARRIVAL_DELAY"]))
+
+
+def delay_chain_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each chain of late arrivals of one aircraft began."""
+    return cn.delay_chain_origins(_current(spark, tables_dir, ["TAIL_NUMBER", "CANCELLED", "ARRIVAL_DELAY"]))
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earliest arrival at every airport for a traveller from the busiest one, per day."""
+    return cn.earliest_arrivals(_current(spark, tables_dir, ["DESTINATION_AIRPORT", "SCHEDULED_ARRIVAL", "CANCELLED"]))
+
+
+def airport_operating_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last scheduled departure per origin airport and weekday, asked for in SQL by name."""
+    register_functions(spark)
+    register_views(spark, current_flights=_current(spark, tables_dir, ["DAY_OF_WEEK"]))
+    return spark.sql(rp.OPERATING_HOURS_QUERY)
+
+
 # -- profiling and audits -------------------------------------------------------
 
 def null_group_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +190,12 @@ def unmatched_dimension_codes(spark: SparkSession, tables_dir: str) -> DataFrame
         _t(spark, tables_dir, "airports"))
 
 
+def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where flight rows are dropped and multiply between bronze, silver and the fact, per month."""
+    return au.layer_row_reconciliation(
+        _t(spark, tables_dir, "flights"), _t(spark, tables_dir, "airlines"), _t(spark, tables_dir, "airports"))
+
+
 def dimension_code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated or unnormalised lookup codes."""
     return au.dimension_code_audit(_t(spark, tables_dir, "airlines"),
@@ -286,6 +317,26 @@ def merge_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  _t(spark, tables_dir, "flight_updates"))
 
 
+def status_reports_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored gold fact after all status reports went from the flights through silver into it."""
+    from contrail.plans.pipeline import apply_status_reports, store_layers
+
+    wh = _warehouse(spark, "status_reports_to_fact")
+    store_layers(wh, *(_t(spark, tables_dir, name) for name in ("flights", "airlines", "airports")))
+    return apply_status_reports(wh, _t(spark, tables_dir, "flight_updates")).read()
+
+
+def delay_summaries_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-to-date delay percentiles per carrier, from summaries stored month by month."""
+    from contrail.plans.summaries import summarize_month, year_to_date
+
+    flights = _t(spark, tables_dir, "flights")
+    table = _warehouse(spark, "delay_summaries").table("delay_summaries")
+    for year, month in sorted(map(tuple, flights.select("YEAR", "MONTH").distinct().collect())):
+        summarize_month(table, flights, year, month)
+    return year_to_date(table)
+
+
 # -- airport dimension over time ------------------------------------------------
 
 AS_OF_INSTANT = "2025-07-01 00:00:00"

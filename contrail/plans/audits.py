@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import clock_label, flight_date, hhmm_to_minutes
 from contrail.operators.keys import bounded_broadcast
-from contrail.plans.flights import LABEL_SQL, MINUTES_SQL, clean_flights
+from contrail.plans.flights import LABEL_SQL, MINUTES_SQL, clean_flights, missing_actuals
 from contrail.schema import (
     AIRPORT_ATTRIBUTES, CLOCK_COLUMNS, CSV_COLUMNS, LABELLED_CLOCKS, NATURAL_KEY,
 )
@@ -57,6 +57,43 @@ def unmatched_dimension_codes(
     )
 
 
+def layer_row_reconciliation(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Every flight row accounted for between bronze, silver and the fact, per month.
+
+    A silver row gives as many fact rows as its three codes have dimension rows,
+    multiplied. So the fact is counted without joining it: flights are added up
+    per month and codes first, and only these sums meet the lookups.
+    """
+    codes = ["ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "AIRLINE"]
+    rows = flights.groupBy("MONTH", *codes).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(missing_actuals(flights)).alias("gone")).withColumn(
+        "silver", F.col("n") - F.col("gone"))
+    for code, lookup in zip(codes, (airports, airports, airlines)):
+        held = lookup.groupBy(F.col("IATA_CODE").alias("held_code")).agg(F.count(F.lit(1)).alias(f"{code}_rows"))
+        rows = rows.join(bounded_broadcast(held), F.col(code) == F.col("held_code"), "left").drop("held_code")
+    each = F.lit(1)
+    for code in codes:
+        each = each * F.coalesce(f"{code}_rows", F.lit(0))
+    return rows.withColumn("each", each).groupBy("MONTH").agg(
+        F.sum("n").alias("BRONZE_ROWS"), F.sum("gone").alias("NO_CLOCK_ROWS"), F.sum("silver").alias("SILVER_ROWS"),
+        F.sum(F.when(F.col("each") == 0, F.col("silver")).otherwise(0)).alias("UNMATCHED_ROWS"),
+        F.sum(F.col("silver") * F.col("each")).alias("FACT_ROWS"),
+        F.sum(F.col("silver") * F.greatest(F.col("each") - 1, F.lit(0))).alias("EXTRA_FACT_ROWS"))
+
+
+LAYER_ROW_RECONCILIATION_SQL = (
+    "WITH silver AS (SELECT *, row_number() OVER () AS n FROM flights WHERE DEPARTURE_TIME IS NOT NULL "
+    "AND ARRIVAL_TIME IS NOT NULL), fact AS (SELECT s.n, s.MONTH FROM silver s "
+    "JOIN airports o ON s.ORIGIN_AIRPORT = o.IATA_CODE JOIN airports d ON s.DESTINATION_AIRPORT = d.IATA_CODE "
+    "JOIN airlines a ON s.AIRLINE = a.IATA_CODE), "
+    "b AS (SELECT MONTH, count(*) AS b FROM flights GROUP BY 1), s AS (SELECT MONTH, count(*) AS s FROM silver GROUP BY 1), "
+    "f AS (SELECT MONTH, count(*) AS f, count(DISTINCT n) AS m FROM fact GROUP BY 1) "
+    "SELECT MONTH, b AS BRONZE_ROWS, b - coalesce(s, 0) AS NO_CLOCK_ROWS, coalesce(s, 0) AS SILVER_ROWS, "
+    "coalesce(s, 0) - coalesce(m, 0) AS UNMATCHED_ROWS, coalesce(f, 0) AS FACT_ROWS, "
+    "coalesce(f - m, 0) AS EXTRA_FACT_ROWS FROM b LEFT JOIN s USING (MONTH) LEFT JOIN f USING (MONTH)"
+)
+
+
 def dimension_code_audit(airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """Repeated or unnormalised codes in the airline and airport lookups."""
     def audit(df: DataFrame, name: str) -> DataFrame:

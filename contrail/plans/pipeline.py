@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import ntz_literal
+from contrail.operators.keys import bounded_broadcast
+from contrail.operators.merge import merge
 from contrail.plans import flights as fl
+from contrail.plans.status import latest_reports
+from contrail.schema import STATUS_COLUMNS
+from contrail.session import materialize
+from contrail.sources.tables import partition_inventory
 from contrail.sources.versioned import VersionedTable
 
 SILVER_CLONED, SILVER_CLEANED, SILVER_LABELLED = 0, 1, 2
@@ -165,8 +171,6 @@ def format_row_counts(wh: Warehouse, csv_path: str, database: str, location: str
 
 def bronze_partition_inventory(bronze: VersionedTable) -> DataFrame:
     """Rows, files and bytes per month partition of the stored bronze flights."""
-    from contrail.sources.tables import partition_inventory
-
     return partition_inventory(bronze.read(with_file_metadata=True), ["MONTH"]).select(
         F.col("MONTH").cast("int").alias("MONTH"), "NUM_ROWS", "NUM_FILES", "NUM_BYTES")
 
@@ -229,7 +233,9 @@ def append_new_flights(wh: Warehouse, arrived: DataFrame, airlines: DataFrame,
     """Extend silver and the fact with the flights received since the last run.
 
     Silver records, in the commit row of every version it writes, the largest
-    RECEIVED_AT it has taken in, and a run reads only rows above that mark.
+    RECEIVED_AT it has taken in, and a run reads only rows from that mark on. Two
+    deliveries may share the moment of the mark; of its rows, those that silver
+    holds already are taken off one by one, so that exact repeats stay.
     The fact records the version of silver it has taken in, and reads only
     the folders that silver has added since, so a run that stopped between the
     two appends finishes on the next run without adding anything twice.
@@ -243,10 +249,15 @@ def append_new_flights(wh: Warehouse, arrived: DataFrame, airlines: DataFrame,
             wh.table(name).create(build(), operation="CREATE")
 
     mark = _mark(silver)
-    fresh = arrived if mark is None else arrived.where(F.col("RECEIVED_AT") > ntz_literal(mark))
+    fresh = arrived if mark is None else arrived.where(F.col("RECEIVED_AT") >= ntz_literal(mark))
     new_mark = fresh.agg(F.max("RECEIVED_AT")).first()[0]
-    if new_mark is not None:
-        _commit_append(silver, fl.build_silver(fresh), new_mark.isoformat(), ["MONTH"])
+    rows = fl.build_silver(fresh)
+    if mark is not None:
+        at_mark = F.col("RECEIVED_AT") == ntz_literal(mark)
+        again = rows.where(at_mark).exceptAll(silver.read().where(at_mark))
+        rows = rows.where(~at_mark).unionByName(again)
+    if new_mark is not None and (new_mark != mark or not rows.isEmpty()):
+        _commit_append(silver, rows, new_mark.isoformat(), ["MONTH"])
     if stop_after_silver or not silver.exists():
         return fact
 
@@ -277,3 +288,86 @@ def fold_late_rows(silver: VersionedTable, late_flights: DataFrame) -> Versioned
     touched = current.where(F.col("MONTH").isin(months)).unionByName(new_rows)
     silver.rebuild_partitions(touched, [{"MONTH": m} for m in months])
     return silver
+
+
+# -- status reports through all layers ------------------------------------------
+
+def _carry_on(source: VersionedTable, target: VersionedTable, build) -> None:
+    """Bring ``target`` up to date: ``build`` of the rows of those months that changed in ``source``.
+
+    Every version of ``target`` notes the version of ``source`` that it reflects,
+    so that a stopped run goes on where it ended.
+    """
+    latest = source.latest_version()
+    if not target.exists():
+        target.write_version(build(source.read()), "CREATE", ["MONTH"], note=str(latest))
+        return
+    done = int(target.entry()["note"])
+    months = source.changed_partitions(done) if done < latest else []
+    if months:
+        rows = source.read().where(_in_months(m["MONTH"] for m in months))
+        target.rebuild_partitions(build(rows), months, note=str(latest))
+
+
+def _in_months(months) -> Column:
+    """TRUE for rows of the given months, NULL included."""
+    listed = F.lit(False)
+    for month in months:
+        listed = listed | F.col("MONTH").eqNullSafe(F.lit(month).cast("int"))
+    return listed
+
+
+def store_layers(wh: Warehouse, flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> None:
+    """Store flights, both dimensions, silver and the fact by month; what exists stays."""
+    wh.table("flights").create(flights, ["MONTH"])
+    wh.table("airlines_dim").create(fl.dim_airlines(airlines))
+    wh.table("airports_dim").create(fl.dim_airports(airports))
+    carry_changes(wh)
+
+
+def carry_changes(wh: Warehouse, stop_after: str | None = None) -> None:
+    """Bring stored silver, then the fact, up to date with the stored flights."""
+    _carry_on(wh.table("flights"), wh.table("silver"), fl.build_silver)
+    if stop_after != "silver":
+        _carry_on(wh.table("silver"), wh.table("fact"), lambda silver: fl.build_fact(
+            silver, wh.table("airports_dim").read(), wh.table("airlines_dim").read()))
+
+
+def apply_status_reports(wh: Warehouse, updates: DataFrame, stop_after: str | None = None) -> VersionedTable:
+    """Carry status reports from the stored flights through silver into the fact.
+
+    The latest report of each flight replaces its status, and flights that only
+    a report knows are added without a month. Each table gets a new version in
+    which only the months with changed flights are written again; reports
+    that change nothing write nothing. ``stop_after`` names a table to stop
+    after, and the next run finishes the rest.
+    """
+    flights, reports = wh.table("flights"), materialize(latest_reports(updates))
+    stored = flights.read()
+    new = reports.select("FLIGHT_ID", F.struct(*STATUS_COLUMNS).alias("reported"))
+    changed = stored.select("FLIGHT_ID", "MONTH", F.struct(*STATUS_COLUMNS).alias("status")).join(
+        bounded_broadcast(new), "FLIGHT_ID").where(~F.col("status").eqNullSafe(F.col("reported")))
+    months = {r.MONTH for r in changed.select("MONTH").distinct().collect()}
+    if not reports.join(stored.select("FLIGHT_ID"), "FLIGHT_ID", "left_anti").isEmpty():
+        months.add(None)
+    if months:
+        merged = merge(stored, reports, "FLIGHT_ID", STATUS_COLUMNS).where(_in_months(months))
+        flights.rebuild_partitions(merged, [{"MONTH": m} for m in months], "MERGE")
+    if stop_after != "flights":
+        carry_changes(wh, stop_after)
+    return wh.table("fact")
+
+
+# -- upkeep ---------------------------------------------------------------------
+
+def table_upkeep(table: VersionedTable) -> DataFrame:
+    """Merge a month-partitioned table's small files, and drop the data of outdated versions.
+
+    One row per month: its rows, and the files that held them before and after.
+    """
+    before, after = table.latest_version(), table.compact()
+    table.remove_outdated()
+    old, new = (partition_inventory(table.read(v, with_file_metadata=True), ["MONTH"]) for v in (before, after))
+    files = old.select(F.col("MONTH").alias("old_month"), F.col("NUM_FILES").alias("FILES_BEFORE"))
+    return new.join(files, F.col("MONTH").eqNullSafe(F.col("old_month"))).select(
+        "MONTH", "NUM_ROWS", "FILES_BEFORE", F.col("NUM_FILES").alias("FILES_AFTER"))

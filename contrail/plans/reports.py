@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import flight_date, hhmm_to_minutes, weekday_name
-from contrail.plans.flights import CURRENT_FLIGHTS_CTE, MINUTES_SQL, WEEKDAY_SQL
+from contrail.plans.flights import CURRENT_FLIGHTS_CTE, LABEL_SQL, MINUTES_SQL, WEEKDAY_SQL
 
 
 def _count_if(cond) -> F.Column:
@@ -374,3 +374,20 @@ DELAY_PROPAGATION_BY_CARRIER_SQL = _W + (
     "coalesce(sum(LATE_AIRCRAFT_DELAY), 0) / nullif(sum(" + _CAUSE_SUM + "), 0) AS LATE_AIRCRAFT_SHARE "
     "FROM current_flights GROUP BY AIRLINE, MONTH"
 )
+
+
+# What an analyst asks over the view of current flights, with the functions registered for SQL.
+OPERATING_HOURS_QUERY = """
+SELECT ORIGIN_AIRPORT, weekday_name(DAY_OF_WEEK) AS DAY_OF_WEEK_NAME, count(*) AS FLIGHTS,
+       clock_label(min(hhmm_to_minutes(SCHEDULED_DEPARTURE))) AS FIRST_DEPARTURE,
+       clock_label(max(hhmm_to_minutes(SCHEDULED_DEPARTURE))) AS LAST_DEPARTURE
+FROM current_flights
+GROUP BY ORIGIN_AIRPORT, weekday_name(DAY_OF_WEEK)
+"""
+
+AIRPORT_OPERATING_HOURS_SQL = (
+    f"WITH {CURRENT_FLIGHTS_CTE}, m AS (SELECT *, {MINUTES_SQL.format(v='SCHEDULED_DEPARTURE')} AS m, "
+    f"{WEEKDAY_SQL.format(v='DAY_OF_WEEK')} AS DAY_OF_WEEK_NAME FROM current_flights) "
+    f"SELECT ORIGIN_AIRPORT, DAY_OF_WEEK_NAME, count(*) AS FLIGHTS, {LABEL_SQL.format(m='min(m)')} AS FIRST_DEPARTURE, "
+    f"{LABEL_SQL.format(m='max(m)')} AS LAST_DEPARTURE FROM m GROUP BY 1, 2"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.dedup import latest_per_key
 from contrail.operators.merge import classify_changes, merge
+from contrail.plans.flights import FACT_FLIGHTS_SQL
 from contrail.schema import FLIGHT_COLUMNS, STATUS_COLUMNS
 from contrail.session import materialize
 
@@ -54,3 +55,6 @@ MERGE_CHANGE_CLASSES_SQL = (
     "ON f.FLIGHT_ID = l.FLIGHT_ID UNION ALL SELECT FLIGHT_ID, 'insert' FROM latest "
     "WHERE FLIGHT_ID NOT IN (SELECT FLIGHT_ID FROM flights)"
 )
+
+# The gold fact over the flights as the reports leave them.
+FACT_AFTER_REPORTS_SQL = FACT_FLIGHTS_SQL.replace("FROM flights WHERE", f"FROM ({FLIGHT_STATUS_UPSERT_SQL}) WHERE")

@@ -52,6 +52,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 text file (used for markers and manifests)."""
     fs, p = _fs(spark, path)

@@ -6,6 +6,7 @@ appends one row to ``_history/``. A version is readable only once its history
 row exists, so a job stopped half way leaves an unlisted folder that the next
 write of that version replaces. Older versions are never modified, which
 gives clone, delete, replace, history and read-by-version on plain Parquet.
+Only upkeep removes data, and only what no readable version uses.
 
 Limits, by design: one writer per table at a time.
 """
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import list_dir, path_exists
+from contrail.session import list_dir, path_exists, remove_dir
+from contrail.sources.tables import partition_inventory
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -53,6 +55,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cached: list[dict] | None = None
+        self._made: set[str] = set()
 
     def refresh(self) -> None:
         """Forget the cached history (to see versions committed by another writer)."""
@@ -103,11 +106,17 @@ class VersionedTable:
             raise VersionError(f"{self.root} has no version history")
         if version is None:
             return entries[-1]
+        if version < self._oldest():
+            raise VersionError(f"version {version} of {self.root} is outdated; its files may be gone")
         for e in entries:
             if e["version"] == version:
                 return e
         raise VersionError(f"{self.root} has no version {version}")
 
+    def _oldest(self) -> int:
+        """The first version that can still be read: the one before the latest merge of files."""
+        return max((e["read_version"] for e in self._entries() if e["operation"] == "COMPACT"), default=0)
+
     # -- reading -----------------------------------------------------------
     def read(self, version: int | None = None, with_file_metadata: bool = False) -> DataFrame:
         """The rows and schema of one version (the latest by default).
@@ -185,6 +194,7 @@ class VersionedTable:
         version = (self.latest_version() if self.exists() else None)
         version = 0 if version is None else version + 1
         folder = f"{VERSION_KEY}={version}"
+        self._made.add(folder)
         # A clone's rows are read from files that are grouped by partition already.
         writer = (df if operation == "CLONE" else _balanced(df, partition_by)).write.mode("overwrite")
         if partition_by:
@@ -232,6 +242,7 @@ class VersionedTable:
         parts = list(e["partition_by"] or [])
         version = e["version"] + 1
         folder = f"{VERSION_KEY}={version}"
+        self._made.add(folder)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         writer = _balanced(aligned, parts).write.mode("overwrite")
         if parts:
@@ -242,7 +253,7 @@ class VersionedTable:
                             parts, list(e["paths"]) + [folder], note)
 
     def rebuild_partitions(self, df: DataFrame, touched: list[dict],
-                           operation: str = "REPLACE PARTITIONS") -> int:
+                           operation: str = "REPLACE PARTITIONS", note: str | None = None) -> int:
         """Replace only the partitions listed in ``touched`` with the rows of ``df``.
 
         ``df`` holds the complete new content of those partitions. The other
@@ -257,7 +268,7 @@ class VersionedTable:
             for column, value in values.items():
                 same = same & F.col(column).eqNullSafe(F.lit(value))
             listed = listed | same
-        return self._replace_folders(df, self._folders_with(listed), operation)
+        return self._replace_folders(df, self._folders_with(listed), operation, note)
 
     def _folders_with(self, condition) -> list[str]:
         """Partition folders of the latest version that hold rows meeting ``condition``."""
@@ -265,18 +276,75 @@ class VersionedTable:
         rows = self.read(with_file_metadata=True).where(condition).select(folder.alias("folder")).distinct()
         return sorted(unquote(r.folder) for r in rows.collect())
 
-    def _replace_folders(self, df: DataFrame, replaced: list[str], operation: str) -> int:
-        """Write ``df`` in the place of some partition folders; the others keep their files."""
+    def _replace_folders(self, df: DataFrame, replaced: list[str], operation: str, note: str | None = None,
+                         grouped: bool = False) -> int:
+        """Write ``df`` in the place of some partition folders; the others keep their files.
+
+        ``grouped`` rows are written as they are dealt to tasks already.
+        """
         e = self.entry()
         parts = list(e["partition_by"])
         schema = T.StructType.fromJson(json.loads(e["schema_json"]))
         folder = f"{VERSION_KEY}={e['version'] + 1}"
+        self._made.add(folder)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        _balanced(aligned, parts).write.mode("overwrite").partitionBy(*parts).parquet(f"{self.root}/{folder}")
+        (aligned if grouped else _balanced(aligned, parts)).write.mode("overwrite").partitionBy(*parts).parquet(
+            f"{self.root}/{folder}")
         gone = set(replaced)
         folders = [p for p in self._partition_folders([*e["paths"], folder], len(parts)) if p not in gone]
-        return self._commit(e["version"] + 1, operation, e["version"],
-                            self._count_written(folders, schema, parts), schema, parts, folders)
+        rows = (e["num_rows"] - self._count_written(replaced, schema, parts)
+                + self._count_written([folder], schema, parts))
+        return self._commit(e["version"] + 1, operation, e["version"], rows, schema, parts, folders, note)
+
+    def changed_partitions(self, since: int) -> list[dict]:
+        """The partition values, as text, whose files differ between version ``since`` and the latest one."""
+        new, old = self.entry(), self.entry(since)
+        depth = len(new["partition_by"])
+        changed = set(self._partition_folders(new["paths"], depth)) ^ set(self._partition_folders(old["paths"], depth))
+        found = {tuple(unquote(x) for x in folder.split("/")[1:]) for folder in changed}
+        pairs = ([x.split("=", 1) for x in values] for values in sorted(found))
+        return [{k: None if v == "__HIVE_DEFAULT_PARTITION__" else v for k, v in values} for values in pairs]
+
+    # -- upkeep ------------------------------------------------------------
+    def compact(self, file_bytes: int = 256 << 20) -> int:
+        """Store partitions that lie in needlessly many files again, in files of about ``file_bytes``.
+
+        The result is a new version with the same rows. The version before it
+        stays readable, older ones do not. Partitions that lie in few
+        files keep them. One row per partition reaches the driver.
+        """
+        e = self.entry()
+        parts = list(e["partition_by"] or [])
+        if not parts:
+            raise VersionError("merging files needs a partitioned table")
+        listed = partition_inventory(self.read(with_file_metadata=True), parts).withColumn(
+            "files", F.ceil(F.col("NUM_BYTES") / file_bytes)).where("NUM_FILES > files").select(*parts, "files").collect()
+        many, files = F.lit(False), F.lit(1)
+        for row in listed:
+            own = F.lit(True)
+            for column in parts:
+                own = own & F.col(column).eqNullSafe(F.lit(row[column]))
+            many, files = many | own, F.when(own, row.files).otherwise(files)
+        replaced = self._folders_with(many) if listed else []
+        rows = self._read_folders(e, replaced)
+        rows = rows.repartition(*parts, F.pmod(F.xxhash64(*rows.columns), files))
+        return self._replace_folders(rows, replaced, "COMPACT", grouped=True)
+
+    def remove_outdated(self) -> list[str]:
+        """Delete the data that only outdated versions use, as far as this object wrote it.
+
+        Returns the folders of outdated data that earlier runs wrote. These stay,
+        for whoever looks after the storage. Nothing that a readable version names
+        is touched, so that this can stop and start again at any time.
+        """
+        oldest, folders = self._oldest(), {True: set(), False: set()}
+        for e in self._entries():
+            folders[e["version"] >= oldest].update(self._partition_folders(e["paths"], len(e["partition_by"])))
+        outdated = sorted(folders[False] - folders[True])
+        for folder in outdated:
+            if folder.split("/")[0] in self._made:
+                remove_dir(self.spark, f"{self.root}/{folder}")
+        return [f for f in outdated if f.split("/")[0] not in self._made]
 
     def _partition_folders(self, folders: list[str], depth: int) -> list[str]:
         """``folders`` with each version's folder resolved into its partition folders."""

@@ -55,10 +55,12 @@ def test_sql_functions_agree(spark):
             assert r.n == WEEKDAYS[r.v]
 
 
-def test_silver_plan_has_no_python(spark, small_dir):
-    from contrail import jobs
+def test_fact_plan_joins_without_python_or_shuffle(spark, small_dir):
+    from contrail.plans.flights import fact_flights
+    from contrail.sources.tables import read_input
 
-    plan = jobs.fact_flights(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    tables = (read_input(spark, small_dir, name) for name in ("flights", "airlines", "airports"))
+    plan = fact_flights(*tables)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan  # the flights are never shuffled

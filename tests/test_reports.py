@@ -35,6 +35,8 @@ CASES = {
     "airport_daily_scorecard": rp.AIRPORT_DAILY_SCORECARD_SQL,
     "tail_daily_utilisation": rp.TAIL_DAILY_UTILISATION_SQL,
     "fact_airline_month_rollup": fl.FACT_AIRLINE_MONTH_ROLLUP_SQL,
+    "airport_operating_hours": rp.AIRPORT_OPERATING_HOURS_SQL,
+    "layer_row_reconciliation": au.LAYER_ROW_RECONCILIATION_SQL,
     "delay_propagation_by_carrier": rp.DELAY_PROPAGATION_BY_CARRIER_SQL,
 }
 

@@ -34,15 +34,28 @@ OTHER_WORDS = frozenset(
     "pagination popup promo related replies reply respond search share sharing sidebar social sponsor sponsored "
     "subscribe subscription tags toolbar widget widgets".split())
 
+#: Words that say nothing about a block's purpose.
+PLAIN_WORDS = frozenset("area block bottom box container inner item left list outer page right section site top wrap wrapper".split())
+
 FEATURES = ("depth", "size", "page_share", "link_share", "chars_per_block", "paragraphs", "sibling_share",
-            "siblings", "position", "main_words", "other_words", "main_above", "other_above")
+            "siblings", "position", "main_words", "other_words", "mixed_words", "main_above", "other_above", "headings")
 
 
 @lru_cache(10_000)
-def purpose(tag: str, names: str) -> tuple[int, int]:
-    """How many MAIN_WORDS and OTHER_WORDS an element's tag and names hold."""
-    words = {tag, *LETTERS.findall(names)}
-    return len(words & MAIN_WORDS), len(words & OTHER_WORDS)
+def purpose(tag: str, names: str) -> tuple[int, int, int]:
+    """How many of an element's tag and names speak for main text, for other text, and may do so.
+
+    A name with a word of its own, as in ``tags-politics`` or ``social-policy``,
+    may be a subject and not a purpose.
+    """
+    main = other = mixed = 0
+    for name in {tag, *names.replace('"', " ").replace("'", " ").split()}:
+        words = set(LETTERS.findall(name))
+        main += bool(words & MAIN_WORDS)
+        if words & OTHER_WORDS:
+            known = words <= OTHER_WORDS | MAIN_WORDS | PLAIN_WORDS
+            other, mixed = other + known, mixed + (not known)
+    return main, other, mixed
 
 
 class Page:
@@ -118,13 +131,14 @@ class Page:
     def features(self) -> np.ndarray:
         """One row of FEATURES per element."""
         n = len(self.parent)
-        chars, links, blocks, paragraphs = ([0] * n for _ in range(4))
+        chars, links, blocks, paragraphs, headings = ([0] * n for _ in range(5))
         start, seen = [float("inf")] * n, 0
         for (at, text), linked in zip(self.runs, self.links):
             chars[at] += len(text)
             links[at] += linked
             blocks[at] += 1
             paragraphs[at] += self.tags[at] == "p"
+            headings[at] += self.tags[at] in ("h1", "h2")
             start[at] = min(start[at], seen)
             seen += len(text)
         children = [0] * n
@@ -135,13 +149,15 @@ class Page:
             links[up] += links[i]
             blocks[up] += blocks[i]
             paragraphs[up] += paragraphs[i]
+            headings[up] += headings[i]
             start[up] = min(start[up], start[i])
         rows, above = [], []
         for i, up in enumerate(self.parent):
-            main, other = purpose(self.tags[i], self.names[i])
+            main, other, mixed = purpose(self.tags[i], self.names[i])
             depth, main_above, other_above = above[up] if i else (0, 0, 0)
             above.append((depth + 1, main_above + (main > other), other_above + (other > 0)))
             rows.append((depth, np.log1p(chars[i]), chars[i] / max(seen, 1), links[i] / max(chars[i], 1),
                          chars[i] / max(blocks[i], 1), paragraphs[i], chars[i] / max(chars[up], 1) if i else 1.0,
-                         children[up] if i else 1, min(start[i], seen) / max(seen, 1), main, other, main_above, other_above))
+                         children[up] if i else 1, min(start[i], seen) / max(seen, 1), main, other, mixed, main_above,
+                         other_above, headings[i]))
         return np.array(rows, np.float64)

@@ -17,7 +17,7 @@ from contrail.llm.layouts import page
 from contrail.llm.texts import free_name
 from contrail.session import work_dir
 
-TRAINING_PAGES = 600
+TRAINING_PAGES = 1000
 OUTSIDE, MAIN, CUT = range(3)
 
 
@@ -69,7 +69,7 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES, seed: int = 1) -> Tr
         rows += [(x, float(y)) for x, y in zip(tree.features().tolist(), labels(tree))]
     examples = spark.createDataFrame(rows, "x array<double>, label double").select(
         array_to_vector("x").alias("features"), "label").coalesce(1).cache()
-    model = GBTClassifier(maxIter=12, maxDepth=5, stepSize=0.3, seed=seed).fit(examples)
+    model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=seed).fit(examples)
     examples.unpersist()
     stored = work_dir(spark, "trees")
     model.save(stored)

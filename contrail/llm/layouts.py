@@ -10,11 +10,13 @@ from random import Random
 
 SYLLABLES = "al ber con dor el fi gra hin ist jo kel lum men nor ost pra qui ren sol tur ul ven wes xi yor zen".split()
 MAIN_TAGS = ["article", "article", "main", 'div class="post-content"', 'div class="entry"', 'section class="story"',
-             'div id="content"', 'div class="article-body"', 'div class="text"', "div"]
+             'div id="content"', 'div class="article-body"', 'div class="text"', "div", "div", "div", "div"]
 WRAPPERS = ['div class="wrapper"', 'div id="page"', 'div class="container"', "div", "section"]
 BOXES = ['div class="ad"', 'div class="advert"', 'div class="share"', 'aside', 'div class="related"', 'div class="promo-banner"',
          'form class="newsletter"', 'div class="cookie-notice"', 'div role="dialog"', 'div class="notice"', "form"]
 MENUS = ["nav", 'div class="menu"', 'ul class="navbar"', 'div class="breadcrumbs"', "div"]
+#: First words of subjects that main text may be filed under.
+SUBJECTS = "tags social related menu share comment notice alert promo header ad search popup banner widget".split()
 COMMENTS = ['section class="comments"', 'div id="comments"', 'div class="replies"', 'div id="respond"']
 
 
@@ -29,6 +31,14 @@ def element(start: str, inside: str, label: str = "") -> str:
     return f"<{start}>{inside}</{start.split()[0]}>"
 
 
+def named(pick: Random, start: str, chance: float) -> str:
+    """An element's start, at times with a class that sounds like other text and is a subject."""
+    if pick.random() >= chance:
+        return start
+    subject = f"{pick.choice(SUBJECTS)}-{pick.choice(SYLLABLES)}{pick.choice(SYLLABLES)}"
+    return start.replace('class="', f'class="{subject} ') if 'class="' in start else f'{start} class="{subject}"'
+
+
 def menu(pick: Random) -> str:
     links = "".join(f'<li><a href="/">{words(pick, pick.randint(1, 3))}</a></li>' for _ in range(pick.randint(2, 9)))
     return element(pick.choice(MENUS), f"<ul>{links}</ul>", "cut")
@@ -51,7 +61,7 @@ def main_block(pick: Random) -> str:
         return f"<p>{text}</p>"
     if kind < 0.85:
         return "<ul>" + "".join(f"<li>{words(pick, pick.randint(2, 15))}</li>" for _ in range(pick.randint(2, 6))) + "</ul>"
-    return element(pick.choice(["blockquote", "h2", "pre", "div", "figure", "section"]), text)
+    return element(named(pick, pick.choice(["blockquote", "h2", "pre", "div", "figure", "section"]), 0.2), text)
 
 
 def page(pick: Random) -> str:
@@ -60,15 +70,16 @@ def page(pick: Random) -> str:
     def maybe(part: str, chance: float) -> str:
         return part if pick.random() < chance else ""
 
-    blocks = [maybe(f"<h1>{words(pick, pick.randint(1, 12))}</h1>", 0.8)]
+    title = f"<h1>{words(pick, pick.randint(1, 12))}</h1>"
+    blocks = [maybe(element("header", title) if pick.random() < 0.3 else title, 0.8)]
     for _ in range(pick.choice([0, 1, 1, 2, 4, 8, 15])):
         blocks += [main_block(pick), maybe(box(pick), 0.08)]
     blocks += [maybe(comments(pick), 0.1)]
-    middle = element(pick.choice(MAIN_TAGS), "".join(blocks), "keep")
+    middle = element(named(pick, pick.choice(MAIN_TAGS), 0.3), "".join(blocks), "keep")
     middle = maybe(box(pick), 0.5) + middle + maybe(comments(pick), 0.3)
     middle += maybe(element(pick.choice(['div class="sidebar"', "aside"]), menu(pick) + box(pick), "cut"), 0.4)
     for _ in range(pick.choice([0, 0, 1, 2])):
-        middle = element(pick.choice(WRAPPERS), middle)
+        middle = element(named(pick, pick.choice(WRAPPERS), 0.2), middle)
     top = maybe(element(pick.choice(["header", 'div class="masthead"']), words(pick, 3) + menu(pick), "cut"), 0.3)
     end = maybe(element(pick.choice(["footer", 'div id="footer"']), words(pick, pick.randint(2, 30)), "cut"), 0.8)
     return f"<html><head><title>{words(pick, 4)}</title></head><body>{top}{maybe(menu(pick), 0.7)}{middle}{end}</body></html>"

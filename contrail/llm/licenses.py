@@ -30,9 +30,17 @@ NOTICES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-nd", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+                    "License."),
+    ("cc-by-nc-nd", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                    "International License."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
     ("all-rights-reserved", "All rights reserved."),
 ]
+#: Words that make another license of a notice: it must hold the same ones as the text.
+TELLING = ["noncommercial", "nc", "noderivatives", "noderivs", "nd", "sharealike", "sa", "lesser", "affero"]
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Diagonals this close are one notice with words added or left out.
 MERGE_WITHIN = 3
@@ -51,11 +59,17 @@ def _pairs(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """(template, label, phrase, pairs, pair, at): where each word pair stands in each template."""
+    """(template, label, phrase, pairs, telling, pair, at): where each word pair stands in each template."""
     texts = [(i, label, i < len(PHRASES), text) for i, (label, text) in enumerate(PHRASES + NOTICES)]
     rows = spark.createDataFrame(texts, "template int, label string, phrase boolean, text string").select(
-        "template", "label", "phrase", _words("text").alias("words")).withColumn("pairs", F.size("words") - 1)
-    return _pairs(rows, "template", "label", "phrase", "pairs").withColumnRenamed("position", "at")
+        "template", "label", "phrase", _words("text").alias("words")).withColumns(
+        {"pairs": F.size("words") - 1, "telling": _telling("words")})
+    return _pairs(rows, "template", "label", "phrase", "pairs", "telling").withColumnRenamed("position", "at")
+
+
+def _telling(words: str | F.Column) -> F.Column:
+    """The TELLING words among some words, in a fixed order."""
+    return F.array_intersect(F.array(*map(F.lit, TELLING)), words)
 
 
 def license_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -66,30 +80,38 @@ def license_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     phrase needs all its pairs on one such diagonal, and so does a notice of
     MERGE_WITHIN pairs or fewer. For a longer notice, diagonals up to
     MERGE_WITHIN apart are merged, and the share MIN_SHARE of its pairs
-    must lie within a span not much longer than the notice. ``first_word`` is
-    where a phrase or the votes of a notice begin, ``last_word`` where the last
-    vote stands.
+    must lie within a span not much longer than the notice. Then the words of the span
+    are compared: it must hold the same TELLING words as the notice.
+    ``first_word`` is where a phrase or the votes of a notice begin, ``last_word``
+    where the last vote stands.
     """
     rows = docs.select(F.xxhash64(text).alias("text_key"), _words(text).alias("words"))
     known = F.broadcast(_templates(docs.sparkSession))  # a constant of this module
+    kind = ["text_key", "template", "label", "phrase", "pairs", "telling"]
     votes = _pairs(rows, "text_key").join(known, "pair").select(
-        "text_key", "template", "label", "phrase", "pairs", "position", "at",
-        (F.col("position") - F.col("at")).alias("diagonal")).distinct()
-    diagonals = votes.groupBy("text_key", "template", "label", "phrase", "pairs", "diagonal").agg(
-        F.count(F.lit(1)).alias("n"), F.min("position").alias("first_word"), F.max("position").alias("last_word"))
+        *kind, "position", (F.col("position") - F.col("at")).alias("diagonal"),
+        F.expr("shiftleft(1L, at)").alias("found")).distinct()
+    # One bit for each pair of the template, so that diagonals never count a pair twice.
+    diagonals = votes.groupBy(*kind, "diagonal").agg(
+        F.bit_or("found").alias("found"), F.min("position").alias("first_word"), F.max("position").alias("last_word"))
     in_text = W.Window.partitionBy("text_key", "template").orderBy("diagonal")
     whole = F.col("phrase") | (F.col("pairs") <= MERGE_WITHIN)
     apart = F.col("diagonal") - F.lag("diagonal").over(in_text) > F.when(whole, 0).otherwise(MERGE_WITHIN)
     merged = (diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("place", F.sum("new").over(in_text))
-              .groupBy("text_key", "template", "label", "phrase", "pairs", "place")
-              .agg(F.sum("n").alias("n"), F.min("first_word").alias("first_word"),
+              .groupBy(*kind, "place")
+              .agg(F.bit_count(F.bit_or("found")).alias("n"), F.min("first_word").alias("first_word"),
                    F.max("last_word").alias("last_word")))
-    share = F.least(F.col("n") / F.col("pairs"), F.lit(1.0))
+    share = F.col("n") / F.col("pairs")
     compact = F.col("last_word") - F.col("first_word") < F.col("pairs") + 2 * MERGE_WITHIN
-    return merged.withColumn("share", share).where(
-        F.when(whole, F.col("n") == F.col("pairs")).otherwise((share >= MIN_SHARE) & compact)).select(
-        "text_key", "label", "phrase", "first_word", "last_word", "share")
+    spans = materialize(merged.withColumn("share", share).where(
+        F.when(whole, F.col("n") == F.col("pairs")).otherwise((share >= MIN_SHARE) & compact)))
+    span = F.slice("words", F.col("first_word") + 1, F.col("last_word") - F.col("first_word") + 2)
+    result = ["text_key", "label", "phrase", "first_word", "last_word", "share"]
+    # Equal texts have equal spans, which count once.
+    notices = rows.join(small_side(spans.where(~F.col("phrase"))), "text_key").where(
+        _telling(span) == F.col("telling")).select(*result, "place", "template").distinct().select(*result)
+    return spans.where("phrase").select(*result).unionByName(notices)
 
 
 def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

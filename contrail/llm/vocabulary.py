@@ -20,6 +20,8 @@ import tiktoken
 #: How the byte-level vocabularies cut a text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_START = re.compile(r" (?=\S)")
+#: The one special token of the byte-level vocabularies.
+END_NAME, END_ID = "<|endoftext|>", np.array([50256], "<u4").tobytes()
 REMEMBERED_WORDS = 300_000
 REMEMBERED_LENGTH = 64
 
@@ -52,11 +54,15 @@ class ByteVocabulary(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text; the names of special tokens are ordinary text."""
+    def ordinary(self, text: str) -> bytes:
+        """The ids of a text without special tokens."""
         first, *words = WORD_START.split(text)
         return self.plain(first) + b"".join(map(self.__getitem__, words))
 
+    def encode(self, text: str) -> bytes:
+        """The ids of a text; the name of the special token stands for its own id."""
+        return END_ID.join(map(self.ordinary, text.split(END_NAME)))
+
 
 @cache
 def byte_vocabulary(path: str) -> ByteVocabulary:

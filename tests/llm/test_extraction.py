@@ -49,6 +49,18 @@ def test_page_with_every_kind_of_other_text(trees):
     assert main_texts([Page(html)], trees) == [f"Title\n{text.strip()}\n{text.strip()}"]
 
 
+@pytest.mark.parametrize("start", ['article class="post tags-politics"', 'article class="social-policy"', "article", "div",
+                                   'div class="content related-science"', 'main id="menu-planning"'])
+@pytest.mark.parametrize("size", [1, 4])
+def test_names_of_subjects_keep_their_text(trees, start, size):
+    """Made-up pages by hand, not from the layouts that the trees learn from."""
+    text = "The council met on Monday to talk about the bridge, which has been closed since spring. " * size
+    html = f"""<!doctype html><html><body><nav><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul></nav>
+        <{start}><header><h1>Bridge stays closed</h1></header><p>{text}</p><div class="social-care"><p>{text}</p></div>
+        <p>{text}</p></{start.split()[0]}><footer><p>Made by hand. <a href="/about">About</a></p></footer></body></html>"""
+    assert main_texts([Page(html)], trees) == ["\n".join(["Bridge stays closed", *[text.strip()] * 3])]
+
+
 def test_odd_rows(spark, trees):
     deep = "<div>" * 3000 + "x"
     pages = spark.createDataFrame([(1, None), (2, ""), (None, "<"), (2, ""), (3, "<p>" + "word " * 100_000), (4, deep)],

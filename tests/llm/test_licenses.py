@@ -1,6 +1,6 @@
 import re
 
-from contrail.llm.licenses import PHRASES, license_scan
+from contrail.llm.licenses import NOTICES, PHRASES, license_scan
 from tests.llm.rows import ODD_TEXTS, documents, odd_documents, prose
 
 
@@ -41,6 +41,23 @@ def test_reserved_rights_need_no_word_before_them(spark):
     assert not any(r.n_base or r.base_labels for r in rows.values())
 
 
+def test_each_notice_gets_its_own_label_only(spark):
+    kinds = {"": "cc-by", "-ShareAlike": "cc-by-sa", "-NonCommercial": "cc-by-nc", "-NoDerivatives": "cc-by-nd",
+             "-NonCommercial-ShareAlike": "cc-by-nc-sa", "-NonCommercial-NoDerivatives": "cc-by-nc-nd"}
+    texts = [f"{prose(3, 40)} This work is licensed under a Creative Commons Attribution{kind} {version} License. {prose(4, 9)}"
+             for kind in kinds for version in ("4.0 International", "3.0 Unported")]
+    rows = {r.doc_id: r.labels for r in license_scan(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(0, 12, 2)] == list(kinds.values())
+    assert all(rows[2 * i + 1] in (label, "") for i, label in enumerate(kinds.values()))
+
+
+def test_notices_equal_to_their_templates(spark):
+    rows = {r.doc_id: r for r in license_scan(documents(spark, [text for _, text in NOTICES])).collect()}
+    for i, (label, _) in enumerate(NOTICES):
+        assert set(rows[i].labels.split(",")) - set(rows[i].base_labels.split(",")) <= {label} and label in rows[i].labels
+        assert rows[i].score == 1
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert license_scan(docs).count() == docs.count()

@@ -11,12 +11,11 @@ from tests.llm.rows import ODD_TEXTS, documents, odd_documents, prose
 
 def reference_ids(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [1] for t in texts]
 
 
 def test_pieces_restore_every_document(spark):
-    texts = [t for t in ODD_TEXTS if t != "x" * 50_000] + [prose(i, 40 * i) for i in range(30)]
+    texts = [t for t in ODD_TEXTS if t != "x" * 50_000] + ["a <|endoftext|> b<|endoftext|><|endoftext|>", "<|endoftext|>", "<|endoftext"] + [prose(i, 40 * i) for i in range(30)]
     want = reference_ids(texts)
     rows = pack(documents(spark, texts).repartition(5), window=64).collect()
     own, windows = {}, {}

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.llm.rolling import mixed
 from contrail.llm.texts import byte_texts, free_name
 from contrail.operators.graph import connected_components
 from contrail.session import materialize
@@ -157,43 +158,67 @@ def settle(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
+def equal_blocks(points: np.ndarray, bits: int, bins: int) -> Iterator[np.ndarray]:
+    """For each of ``bits`` + 1 blocks of the 64 bits: one of ``bins`` numbers for the block's value.
+
+    Fingerprints within ``bits`` bits agree in one block at least.
+    """
+    edges = [64 * i // (bits + 1) for i in range(bits + 2)]
+    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+        values = (points >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
+        yield (mixed(values * np.uint64(bits + 1) + np.uint64(i)) % np.uint64(bins)).view(np.int64)
+
+
 def fingerprint_groups(prints: DataFrame, bits: int = MAX_BITS, shard_points: int = 8_192,
                        sample_points: int = 65_536) -> DataFrame:
     """(fingerprint, root) for every distinct fingerprint linked to another one.
 
     ``prints`` has one long column of distinct fingerprints. Links join
     fingerprints that differ in ``bits`` bits at most; ``root`` is the same
-    value for all that links connect. A vantage-point tree, grown on a sample
-    of at most ``sample_points``, deals every fingerprint to one shard, and to
-    each further shard where the triangle inequality allows a neighbour.
-    Shards search exactly, with the same kind of tree over their own points,
-    and return one link per point, never all pairs of a dense group.
+    value for all that links connect.
+
+    Linked fingerprints have a block of bits in common. So every fingerprint goes
+    to one bin for each of its blocks, with ``shard_points`` in a bin on average.
+    Where a common block makes far larger bins, a vantage-point tree, grown on a sample of at most ``sample_points``, deals
+    every fingerprint to one shard, and to each further shard where the
+    triangle inequality allows a neighbour. Shards search exactly, with the same
+    kind of tree over their own points, and return one link per point, never all
+    pairs of a dense group.
     """
     prints = prints.toDF("fingerprint")
-    total = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_points)
+    bins = max(1, (bits + 1) * prints.count() // shard_points)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in equal_blocks(batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64), bits, bins):
+                yield pa.RecordBatch.from_arrays([pa.array(block), batch.column(0)], names=["block", "fingerprint"])
+
+    blocked = prints.mapInArrow(blocks, "block long, fingerprint long")
+    largest = blocked.groupBy("block").count().agg(F.max("count")).first()[0] or 0
+    sample = prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_points if largest > 2 * shard_points else 0)
     points = np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64)
-    tree = grow(points, max(shard_points * len(points) / max(total, 1), 2), [])
+    tree = grow(points, max(shard_points * len(points) / max(largest, 1), 2), [])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            rows = np.arange(len(own))
-            for shard, where, home in route(tree, own, rows, np.ones(len(own), bool), bits):
+            own = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
+            for shard, where, home in route(tree, own, np.arange(len(own)), np.ones(len(own), bool), bits):
+                rows = pa.array(where)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(where), shard, np.int64)), pa.array(own[where].view(np.int64)),
-                     pa.array(home)], names=["shard", "fingerprint", "home"])
+                    [batch.column(0).take(rows), pa.array(np.full(len(where), shard, np.int64)), batch.column(1).take(rows),
+                     pa.array(home)], names=["block", "shard", "fingerprint", "home"])
 
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        own = shard["fingerprint"].to_numpy(np.int64).view(np.uint64)
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        own = part["fingerprint"].to_numpy(np.int64).view(np.uint64)
         labels = np.arange(len(own))
-        for a, b in links_within(np.flatnonzero(shard["home"].to_numpy(bool)), labels.copy(), own, bits):
+        for a, b in links_within(np.flatnonzero(part["home"].to_numpy(bool)), labels.copy(), own, bits):
             labels = settle(labels, a, b)
-        linked = np.flatnonzero(labels != np.arange(len(own)))
+        # A fingerprint stands twice in a bin that two of its blocks lead to.
+        linked = np.flatnonzero(own != own[labels])
         return pd.DataFrame({"src": own[linked].view(np.int64), "dst": own[labels[linked]].view(np.int64)})
 
-    dealt = prints.mapInArrow(deal, "shard long, fingerprint long, home boolean")
-    links = dealt.groupBy("shard").applyInPandas(search, "src long, dst long")
+    dealt = blocked.mapInArrow(deal, "block long, shard long, fingerprint long, home boolean")
+    links = dealt.groupBy("block", "shard").applyInPandas(search, "src long, dst long")
     return connected_components(links).toDF("fingerprint", "root")
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from contrail.llm.simhash import fingerprint, fingerprint_groups, near_duplicates, one_of_each_group
@@ -37,7 +38,8 @@ def test_fingerprint_follows_its_definition(spark):
         assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-def test_groups_equal_all_pairs_search(spark):
+@pytest.mark.parametrize("shard_points", [20, 100, 8192])
+def test_groups_equal_all_pairs_search(spark, shard_points):
     pick = random.Random(3)
     prints = {pick.getrandbits(64) for _ in range(700)}
     for p in list(prints)[:60]:
@@ -48,7 +50,7 @@ def test_groups_equal_all_pairs_search(spark):
     prints |= {dense ^ (1 << a) ^ (1 << b) for a in range(20) for b in range(20)}
     table = spark.createDataFrame([(int(np.uint64(p).astype(np.int64)),) for p in prints], "p long")
     found = {}
-    for r in fingerprint_groups(table, shard_points=100).collect():
+    for r in fingerprint_groups(table, shard_points=shard_points).collect():
         found.setdefault(r.root, set()).add(r.fingerprint % (1 << 64))
     assert {frozenset(g) for g in found.values()} == {g for g in groups_by_all_pairs(prints) if len(g) > 1}
 

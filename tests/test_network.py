@@ -1,8 +1,11 @@
+import random
+
 import numpy as np
 
 from contrail import jobs
 from contrail.operators.graph import connected_components
 from contrail.plans.flights import CURRENT_FLIGHTS_CTE
+from contrail.session import materialize
 from tests.compare import duck_rows
 
 EDGES_SQL = (f"WITH {CURRENT_FLIGHTS_CTE} SELECT ORIGIN_AIRPORT AS a, DESTINATION_AIRPORT AS b, "
@@ -85,5 +88,16 @@ def test_a_long_chain_is_one_component(spark):
     assert got == {**{i: 0 for i in range(201)}, 500: 500, 501: 500}
 
 
+def test_a_shuffled_chain_settles_in_few_rounds(spark, monkeypatch):
+    from contrail.operators import graph
+
+    rounds, names = [], list(range(3000))
+    random.Random(5).shuffle(names)
+    monkeypatch.setattr(graph, "materialize", lambda df: rounds.append(1) or materialize(df))
+    chain = spark.createDataFrame(list(zip(names, names[1:])), "src long, dst long")
+    assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in names}
+    assert len(rounds) < 20
+
+
 def test_components_of_no_edges_are_empty(spark):
     assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0

@@ -5,11 +5,13 @@ deadline (flight date + lateness bound); later records go to a side table.
 The rule depends only on the record, so the result does not depend on how
 the stream is cut into micro-batches, or on the order in which records arrive.
 
-Records that count are stored by flight day. A micro-batch looks up repeats
-only in the days that its own records belong to, so what it reads stays
-bounded as the stream ages. It writes per-(airport, day) partial sums to
-``partials/batch=<id>``; a replayed batch overwrites its own folders. The result
-sums the partials, and a day is final once the stream has passed its deadline.
+Repeats are dropped by Spark's own streaming state, which keeps the ids of the
+last ``REPEAT_DAYS`` days by time of arrival and forgets older ones, so it does
+not grow as the stream ages. Arrival, unlike the record's own times, never runs
+backwards, so no record is dropped for coming out of order. A micro-batch
+writes per-(airport, day) partial sums to ``partials/batch=<id>``; a replayed
+batch overwrites its own folders. The result sums the partials, and a day is
+final once the stream has passed its deadline.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions import flight_date
-from contrail.session import path_exists
 
 LATENESS_DAYS = 10
-COUNTED_SCHEMA = "FLIGHT_ID bigint, ORIGIN_AIRPORT string, DEPARTURE_DELAY int, FLIGHT_DATE date, batch bigint"
+#: A record delivered again after more days than this counts again.
+REPEAT_DAYS = 30
 
 
 def with_deadline(records: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -31,40 +33,33 @@ def with_deadline(records: DataFrame, lateness_days: int = LATENESS_DAYS) -> Dat
         "_deadline", F.date_add(d, lateness_days).cast("timestamp_ntz"))
 
 
-def counted_records(spark: SparkSession, root: str, days: list) -> DataFrame:
-    """The stored records of some flight days, each with the batch that brought it."""
-    folders = [f for f in (f"{root}/counted/FLIGHT_DATE={d}" for d in days) if path_exists(spark, f)]
-    if not folders:
-        return spark.createDataFrame([], COUNTED_SCHEMA)
-    return spark.read.schema(COUNTED_SCHEMA).option("basePath", f"{root}/counted").parquet(*folders)
-
-
 def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Store one batch: late records (repeats included), new records that count, and their sums."""
-    spark = batch.sparkSession
+    """Store one batch of new records: those that came late, and the sums of the others."""
     on_time = F.coalesce(F.col("RECEIVED_AT") < F.col("_deadline"), F.lit(False))
-    batch.where(~on_time).drop("_deadline").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
-    records = batch.where(on_time).select("FLIGHT_ID", "ORIGIN_AIRPORT", "DEPARTURE_DELAY", "FLIGHT_DATE")
-    days = [r[0] for r in records.select("FLIGHT_DATE").distinct().collect()]
-    known = counted_records(spark, root, days).where(F.col("batch") < batch_id).select("FLIGHT_ID")
-    fresh = records.dropDuplicates(["FLIGHT_ID"]).join(known, "FLIGHT_ID", "left_anti")
-    (fresh.withColumn("batch", F.lit(batch_id)).hint("rebalance", "FLIGHT_DATE").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("FLIGHT_DATE", "batch").parquet(f"{root}/counted"))
-    counted_records(spark, root, days).where(F.col("batch") == batch_id).groupBy("ORIGIN_AIRPORT", "FLIGHT_DATE").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum("DEPARTURE_DELAY").alias("delay_sum"),
-        F.count("DEPARTURE_DELAY").alias("delay_n"),
-    ).write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
+    batch = batch.persist()
+    try:
+        batch.where(~on_time).drop("_deadline").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+        batch.where(on_time).groupBy("ORIGIN_AIRPORT", "FLIGHT_DATE").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.sum("DEPARTURE_DELAY").alias("delay_sum"),
+            F.count("DEPARTURE_DELAY").alias("delay_n"),
+        ).write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}")
+    finally:
+        batch.unpersist()
 
 
 def start_daily_delays(spark: SparkSession, source_dir: str, schema: str, root: str,
                        checkpoint_dir: str, available_now: bool = False,
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int = 1, repeat_days: int = REPEAT_DAYS) -> StreamingQuery:
     """Start aggregating flight records that land in ``source_dir`` into ``root``."""
     records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                .parquet(source_dir)
                .select("FLIGHT_ID", "YEAR", "MONTH", "DAY", "ORIGIN_AIRPORT", "DEPARTURE_DELAY",
-                       "RECEIVED_AT"))
+                       "RECEIVED_AT")
+               .withColumn("_arrived", F.current_timestamp())
+               .withWatermark("_arrived", f"{repeat_days} days")
+               .dropDuplicatesWithinWatermark(["FLIGHT_ID"])
+               .drop("_arrived"))
     writer = with_deadline(records).writeStream.foreachBatch(
         lambda df, bid: write_batch(df, bid, root)).option("checkpointLocation", checkpoint_dir)
     if available_now:

@@ -136,7 +136,7 @@ def importance_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     Returns the drawn rows with all their columns, and with the log importance
     if ``name`` is given. Ties at the last place all stay. A null or empty
     text has log importance 0, like text that both models find equally likely.
-    Without any good example every row stays.
+    Without good examples for both the model and the mark, every row stays.
     """
     weight, mark, key = (free_name(docs, n) for n in (name or "log_importance", "good_example", "example_id"))
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select(
@@ -145,13 +145,16 @@ def importance_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     marked = docs.select(doc_id, text).join(F.broadcast(good), F.col(doc_id) == F.col(key), "left")
     marked = marked.withColumn(mark, F.col(key).isNotNull() & (F.xxhash64(key, F.lit(seed)) % 2 == 0))
     raw, target = count_grams(marked, text, mark)
+    everything = docs.withColumn(weight, F.lit(0.0)) if name else docs
     if not target.sum():
-        return docs.withColumn(weight, F.lit(0.0)) if name else docs
+        return everything
     ratio = np.log((target + 0.5) / (target + 0.5).sum()) - np.log((raw + 0.5) / (raw + 0.5).sum())
     held_out = F.col(key).isNotNull() & ~F.col(mark)
     scored = materialize(with_importance(marked.select(text, doc_id, held_out.alias(mark)), text, weight, ratio).select(
         weight, mark, (F.col(weight) + gumbel(doc_id, seed)).alias(key)))
-    cut = scored.where(mark).agg(F.percentile(weight, F.lit(loss))).first()[0] or 0.0
+    cut = scored.where(mark).agg(F.percentile(weight, F.lit(loss))).first()[0]
+    if cut is None:
+        return everything
     last = kth_largest(scored.select(key), scored.where(F.col(weight) >= cut).count())
     drawn = with_importance(docs, text, weight, ratio).where(F.col(weight) + gumbel(doc_id, seed) >= last)
     return drawn if name else drawn.drop(weight)

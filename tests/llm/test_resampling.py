@@ -37,6 +37,12 @@ def test_held_out_junk_goes_and_clean_text_stays(spark):
     assert sum(i in kept for i in held_out if i >= 300) <= 1
 
 
+def test_one_good_example_rejects_nothing(spark):
+    docs = documents(spark, [prose(i, 100) for i in range(30)])
+    for example in range(4):
+        assert importance_sample(docs, spark.createDataFrame([(example, 1, 0)], LABELS)).count() == 30
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(7, 1, None), (8, 1, 0), (None, 1, 0), (6, None, 0), (8, 1, 0)], LABELS)

@@ -48,6 +48,16 @@ def fact_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
                       _t(spark, tables_dir, "airlines"), _t(spark, tables_dir, "airports")).read()
 
 
+def fact_publish_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact with only those months in which nearly all flights find their airports and carrier."""
+    from contrail.plans.publishing import publish_months
+
+    wh = _warehouse(spark, "fact_publish_gate")
+    wh.table("airlines_dim").create(fl.dim_airlines(_t(spark, tables_dir, "airlines")))
+    wh.table("airports_dim").create(fl.dim_airports(_t(spark, tables_dir, "airports")))
+    return publish_months(wh, _t(spark, tables_dir, "flights")).read()
+
+
 def fact_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 100 rows of the gold fact."""
     return fl.fact_flights(
@@ -403,6 +413,15 @@ def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return header_report(_t(spark, tables_dir, "flight_csv_lines"))
 
 
+def bronze_added_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of the stored bronze flights, after files whose headers gained some."""
+    from contrail.sources.deliveries import column_report, load_deliveries
+
+    wh = _warehouse(spark, "bronze_added_columns")
+    return column_report(load_deliveries(wh.flights_bronze, wh.table("malformed_lines"),
+                                         _t(spark, tables_dir, "flight_csv_lines")))
+
+
 def flight_row_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights failing clock, weekday or code rules, with reasons; clean rows stored apart."""
     from contrail.plans.audits import split_valid_rows

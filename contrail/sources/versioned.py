@@ -17,7 +17,7 @@ import datetime as dt
 import json
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,11 @@ HISTORY_SCHEMA = T.StructType(
 VERSION_KEY = "contrail_version"
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, also if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 class VersionError(ValueError):
     """Raised for a version that was never written or a table without history."""
 
@@ -118,6 +123,10 @@ class VersionedTable:
         return max((e["read_version"] for e in self._entries() if e["operation"] == "COMPACT"), default=0)
 
     # -- reading -----------------------------------------------------------
+    def schema(self) -> T.StructType:
+        """The latest version's columns, with the metadata they were stored with."""
+        return T.StructType.fromJson(json.loads(self.entry()["schema_json"]))
+
     def read(self, version: int | None = None, with_file_metadata: bool = False) -> DataFrame:
         """The rows and schema of one version (the latest by default).
 
@@ -149,7 +158,7 @@ class VersionedTable:
             df = reader.option("basePath", self.root).parquet(*paths)
         else:
             df = reader.parquet(*paths)
-        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
+        cols = [column(f.name).cast(f.dataType) for f in schema.fields]
         if with_file_metadata:
             cols.append(F.col("_metadata"))
         return df.select(*cols)
@@ -235,15 +244,22 @@ class VersionedTable:
                                 list(e["paths"]))
         return self._replace_folders(self._read_folders(e, touched).where(~matches), touched, "DELETE")
 
-    def append(self, df: DataFrame, note: str | None = None) -> int:
-        """Add rows as a new version that reuses every earlier data folder."""
+    def append(self, df: DataFrame, note: str | None = None, add_columns: bool = False) -> int:
+        """Add rows as a new version that reuses every earlier data folder.
+
+        With ``add_columns``, columns of ``df`` that the table lacks are added at
+        its end, and earlier rows hold NULL there.
+        """
         e = self.entry()
-        schema = T.StructType.fromJson(json.loads(e["schema_json"]))
+        schema = self.schema()
+        if add_columns:
+            known = {name.lower() for name in schema.names}
+            schema = T.StructType(schema.fields + [f for f in df.schema.fields if f.name.lower() not in known])
         parts = list(e["partition_by"] or [])
         version = e["version"] + 1
         folder = f"{VERSION_KEY}={version}"
         self._made.add(folder)
-        aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        aligned = df.select(*[column(f.name).cast(f.dataType) for f in schema.fields])
         writer = _balanced(aligned, parts).write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)

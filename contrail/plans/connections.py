@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from contrail.session import materialize
 SHORTEST_CHANGE, LONGEST_CHANGE = 30, 240
 LATE_MINUTES = 15
 DAY_MINUTES = 1440
+#: In how many parts the flights of one day are counted.
+DAY_SHARES = 8
 
 
 def scheduled_legs(current: DataFrame, *columns: str) -> DataFrame:
@@ -28,20 +32,52 @@ def scheduled_legs(current: DataFrame, *columns: str) -> DataFrame:
         subset=["DEPARTS", "ARRIVES"])
 
 
-def _block(number: Column, level: int) -> Column:
-    """One number for the block of 2**level minutes that has this place among its equals."""
-    return number * 16 + level
+def later_in_range(at: np.ndarray, value: np.ndarray, first: np.ndarray, end: np.ndarray, limit: np.ndarray
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """For each query: how many of ``at`` lie in [first, end), and how many of those have a ``value`` above ``limit``.
 
-
-def _blocks(first: Column, last: Column, longest: int) -> Column:
-    """The fewest aligned blocks of 1, 2, 4, ... minutes that make up the minutes ``first`` to ``last``."""
-    blocks = []
-    for level in range(longest.bit_length()):
-        size = 1 << level
-        low, high = F.ceil(first / size), F.floor((last + 1) / size)
-        for number, taken in ((low, low % 2 != 0), (high - 1, high % 2 != 0)):
-            blocks.append(F.when(taken & (low < high), _block(number, level)))
-    return F.array_compact(F.array(*blocks))
+    The values are dealt by one bit after the other, the highest first, zeros
+    before ones. A query follows the bits of its limit, and at each zero all
+    values in its range that have a one are larger.
+    """
+    order = np.argsort(at, kind="stable")
+    low, high = np.searchsorted(at[order], first), np.searchsorted(at[order], end)
+    high = np.maximum(low, high)
+    found, later = high - low, np.zeros(len(first), np.int64)
+    known, ranks = np.unique(value, return_inverse=True)
+    # The rank of the largest value up to the limit: larger values have higher ranks.
+    rank = np.searchsorted(known, limit, "right") - 1
+    later[rank < 0] = found[rank < 0]
+    low, high, rank = np.where(rank < 0, 0, low), np.where(rank < 0, 0, high), np.maximum(rank, 0)
+    ranks = ranks[order]
+    for bit in reversed(range(len(known).bit_length())):
+        one = (ranks >> bit & 1).astype(bool)
+        ones = np.concatenate([[0], np.cumsum(one)])
+        a, b, up = ones[low], ones[high], (rank >> bit & 1).astype(bool)
+        later += np.where(up, 0, b - a)
+        zeros = len(ranks) - ones[-1]
+        low, high = np.where(up, zeros + a, low - a), np.where(up, zeros + b, high - b)
+        ranks = np.concatenate([ranks[~one], ranks[one]])
+    return found, later
+
+
+def _count_connections(part: pd.DataFrame) -> pd.DataFrame:
+    """Connections and missed ones per airport and carrier among arrivals of one day and the departures they suit."""
+    keys = ["AIRPORT_CODE", "AIRLINE"]
+    leaving = part["leaving"].to_numpy(bool)
+    at, actual = part["at"].to_numpy(np.int64), part["actual"].to_numpy(np.int64)
+    at = at - at.min()
+    span = int(at.max()) + LONGEST_CHANGE + 1
+    total = np.zeros((2, int(leaving.sum())), np.int64)
+    # Connections straight back are those among flights from and to the same airport.
+    for sign, by in ((1, keys), (-1, [*keys, "partner"])):
+        place = part.groupby(by, sort=False).ngroup().to_numpy(np.int64) * span
+        latest = at[leaving]
+        earliest = np.maximum(latest - (LONGEST_CHANGE - SHORTEST_CHANGE), 0)
+        total += sign * np.array(later_in_range(
+            (place + at)[~leaving], actual[~leaving], place[leaving] + earliest, place[leaving] + latest + 1, actual[leaving]))
+    counted = part.loc[leaving, keys].assign(found=total[0], missed=total[1])
+    return counted[counted["found"] > 0].groupby(keys, as_index=False, sort=False).sum()
 
 
 def missed_connections(current: DataFrame) -> DataFrame:
@@ -51,36 +87,34 @@ def missed_connections(current: DataFrame) -> DataFrame:
     minutes, without going back to where the first came from. It is missed if
     the delays leave less than 30 minutes.
 
-    Pairs are counted, never listed. The times of arrival that suit a departure
-    make up a few aligned blocks of minutes, and each arrival lies in one
-    block of each size. Within a block, a running count over the actual times tells how
-    many arrivals are too late for a departure. Connections straight back are
-    counted the same way among flights from and to the same airport, and taken off.
+    Pairs are counted, never listed. An arrival goes to the task of its day,
+    airport and carrier, and a departure to that of each day from which
+    arrivals may suit it: one, or two soon after midnight.
     """
     legs = scheduled_legs(current, "AIRLINE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DEPARTURE_DELAY", "ARRIVAL_DELAY")
-    window = LONGEST_CHANGE - SHORTEST_CHANGE + 1
-    arrival_blocks = F.array(*(_block(F.floor(F.col("ARRIVES") / (1 << level)), level) for level in range(window.bit_length())))
-
-    def side(airport: str, partner: str, at: Column, blocks: Column, arrivals: int) -> DataFrame:
-        rows = legs.select(
-            F.col(airport).alias("AIRPORT_CODE"), "AIRLINE", F.explode(F.array(F.lit(None), F.col(partner))).alias("partner"),
-            at.alias("at"), blocks.alias("blocks")).where(F.col("at").isNotNull())
-        rows = rows.withColumn("block", F.explode("blocks")).drop("blocks")
-        # Equal flights are one row with a count, also before the shuffle.
-        return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n")).withColumn("arrivals", F.lit(arrivals) * F.col("n"))
-
-    arriving = side("DESTINATION_AIRPORT", "ORIGIN_AIRPORT", F.col("ARRIVES") + F.col("ARRIVAL_DELAY"), arrival_blocks, 1)
-    leaving = side("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", F.col("DEPARTS") + F.col("DEPARTURE_DELAY") - SHORTEST_CHANGE,
-                   _blocks(F.col("DEPARTS") - LONGEST_CHANGE, F.col("DEPARTS") - SHORTEST_CHANGE, window), 0)
-    block = Window.partitionBy("AIRPORT_CODE", "AIRLINE", "partner", "block")
-    # Departures come first among equal times: those arrivals are just in time.
-    later = block.orderBy(F.desc("at"), "arrivals").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = arriving.unionByName(leaving).withColumns(
-        {"all": F.sum("arrivals").over(block), "late": F.sum("arrivals").over(later)}).where("arrivals = 0")
-    sign = F.when(F.col("partner").isNull(), F.col("n")).otherwise(-F.col("n"))
+    latest = F.col("DEPARTS") - SHORTEST_CHANGE
+
+    def side(leaving: bool, airport: str, partner: str, at: Column, actual: Column, days: Column) -> Column:
+        """The rows of a flight at one of its ends; none without the delay there."""
+        return F.when(actual.isNotNull(), F.transform(F.array_distinct(days), lambda day: F.struct(
+            F.lit(leaving).alias("leaving"), F.col(airport).alias("AIRPORT_CODE"), F.col(partner).alias("partner"),
+            at.alias("at"), actual.alias("actual"), day.alias("day")))).otherwise(F.array())
+
+    def day(minute: Column) -> Column:
+        return F.floor(minute / DAY_MINUTES)
+
+    ends = F.concat(
+        side(False, "DESTINATION_AIRPORT", "ORIGIN_AIRPORT", F.col("ARRIVES"), F.col("ARRIVES") + F.col("ARRIVAL_DELAY"),
+             F.array(day(F.col("ARRIVES")))),
+        side(True, "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", latest, latest + F.col("DEPARTURE_DELAY"),
+             F.array(day(F.col("DEPARTS") - LONGEST_CHANGE), day(latest))))
+    rows = legs.select("AIRLINE", F.explode(ends).alias("end")).select("AIRLINE", "end.*").dropna()
+    # A day's flights are shared out by airport and carrier, so that groups stay small but not tiny.
+    share = F.pmod(F.hash("AIRPORT_CODE", "AIRLINE"), F.lit(DAY_SHARES)).alias("share")
+    counted = rows.groupBy("day", share).applyInPandas(
+        _count_connections, "AIRPORT_CODE string, AIRLINE string, found long, missed long")
     return counted.groupBy("AIRPORT_CODE", "AIRLINE").agg(
-        F.sum(sign * F.col("all")).alias("CONNECTIONS"), F.sum(sign * F.col("late")).alias("MISSED_CONNECTIONS")
-    ).where("CONNECTIONS > 0")
+        F.sum("found").alias("CONNECTIONS"), F.sum("missed").alias("MISSED_CONNECTIONS")).where("CONNECTIONS > 0")
 
 
 def delay_chain_origins(current: DataFrame) -> DataFrame:

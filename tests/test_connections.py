@@ -1,5 +1,8 @@
 import datetime as dt
 from collections import Counter
+from unittest import mock
+
+import numpy as np
 
 from contrail import jobs
 from contrail.plans import connections as cn
@@ -40,6 +43,33 @@ def test_many_connections_at_a_hub(spark):
         sum(30 <= wait <= 240 for wait, _ in pairs), sum(30 <= wait and wait + more < 30 for wait, more in pairs))
 
 
+def test_counts_in_ranges_equal_a_plain_count():
+    pick = np.random.default_rng(4)
+    for size in (0, 1, 7, 300):
+        at, value = pick.integers(0, 50, size), pick.integers(-9, 40, size)
+        first, limit = pick.integers(-5, 55, 200), pick.integers(-12, 45, 200)
+        end = first + pick.integers(0, 20, 200)
+        inside = (at >= first[:, None]) & (at < end[:, None])
+        found, later = cn.later_in_range(at, value, first, end, limit)
+        assert (found == inside.sum(1)).all() and (later == (inside & (value > limit[:, None])).sum(1)).all()
+
+
+def test_each_flight_is_shuffled_a_few_times_at_most(spark):
+    """Storage for the shuffle stays in proportion to the flights, at any hour."""
+    rows = [("AA", f"S{i % 50}", "HUB", 1 + i % 9, i % 24 * 100 + i % 60, (i + 3) % 24 * 100 + i % 60, i % 7, i % 40)
+            for i in range(2000)]
+    seen = spark.sparkContext.accumulator(0)
+    count = cn._count_connections
+
+    def counted(part):
+        seen.add(len(part))
+        return count(part)
+
+    with mock.patch.object(cn, "_count_connections", counted):
+        cn.missed_connections(flights(spark, rows)).collect()
+    assert 2000 < seen.value <= 3 * 2000
+
+
 def test_delay_chains(spark, mid_dir):
     assert_frames_match(jobs.delay_chain_origins(spark, mid_dir), cn.DELAY_CHAIN_ORIGINS_SQL, mid_dir)
 

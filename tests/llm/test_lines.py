@@ -69,6 +69,19 @@ def test_repeats_and_groups_equal_all_pairs_search(spark, bases):
     assert {frozenset(g) for g in named.values()} == groups_of(lines, links)
 
 
+def test_groups_that_meet_late_are_linked(spark):
+    """Two groups whose lines all follow earlier ones, and one line of each that are near each other."""
+    stem = "these words start every line of both groups and end with "
+    left, right = ([stem + start + x for x in "abcdefghijkl"] for start in ("aaaaaaa", "zzzzaaa"))
+    bridge = [stem + x for x in ("zaaaaaaa", "zzzaaaaa")]
+    lines = [left[0], right[0], *left[1:], *right[1:], *bridge]
+    links = [(a, b) for i, a in enumerate(lines) for b in lines[:i] if plain_distance(a, b) <= 2]
+    assert len(groups_of(lines, links)) == 1
+    rows = repeated_lines(documents(spark, lines)).collect()
+    assert len({r.line_group for r in rows}) == 1
+    assert {r.doc_id for r in rows if not r.repeated} == {0, 1}
+
+
 def test_only_later_repeats_go(spark):
     first, near = "a line that stands in many texts", "a line that stands in many text"
     docs = documents(spark, [f"{first}\nshort\nown words of the first text", f"short\n{first}\nother words of this text",

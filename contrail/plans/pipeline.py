@@ -67,7 +67,7 @@ def clone_table(source: VersionedTable, target: VersionedTable) -> VersionedTabl
     """Copy the source's current rows, schema and partitioning into an independent table."""
     if not target.exists() or target.latest_version() is None:
         e = source.entry()
-        target.create(source.read(), e["partition_by"] or (), operation="CLONE")
+        target.create(source.read(), e["partition_by"] or (), operation="CLONE", grouped=True)
     return target
 
 
@@ -81,7 +81,7 @@ def build_silver_versions(bronze: VersionedTable, silver: VersionedTable) -> Ver
         silver.delete_where(fl.missing_actuals(silver.read(SILVER_CLONED)))
     if silver.latest_version() == SILVER_CLEANED:
         silver.replace(fl.label_flights(silver.read(SILVER_CLEANED)),
-                       silver.entry()["partition_by"] or (), read_version=SILVER_CLEANED)
+                       silver.entry()["partition_by"] or (), read_version=SILVER_CLEANED, grouped=True)
     return silver
 
 
@@ -300,13 +300,13 @@ def _carry_on(source: VersionedTable, target: VersionedTable, build) -> None:
     """
     latest = source.latest_version()
     if not target.exists():
-        target.write_version(build(source.read()), "CREATE", ["MONTH"], note=str(latest))
+        target.write_version(build(source.read()), "CREATE", ["MONTH"], note=str(latest), grouped=True)
         return
     done = int(target.entry()["note"])
     months = source.changed_partitions(done) if done < latest else []
     if months:
         rows = source.read().where(_in_months(m["MONTH"] for m in months))
-        target.rebuild_partitions(build(rows), months, note=str(latest))
+        target.rebuild_partitions(build(rows), months, note=str(latest), grouped=True)
 
 
 def _in_months(months) -> Column:

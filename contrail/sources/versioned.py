@@ -42,6 +42,8 @@ HISTORY_SCHEMA = T.StructType(
 # Folder key of a version's data; partition discovery reads it as a column,
 # which is dropped again, so it must not be a name a table would use.
 VERSION_KEY = "contrail_version"
+#: How many partitions a task writes side by side before it sorts the rest of its rows.
+OPEN_PARTITIONS = 4
 
 
 def column(name: str) -> Column:
@@ -198,31 +200,31 @@ class VersionedTable:
         partition_by: list[str] | tuple[str, ...] = (),
         read_version: int | None = None,
         note: str | None = None,
+        grouped: bool = False,
     ) -> int:
-        """Store ``df`` in full as the next version and record it."""
+        """Store ``df`` in full as the next version and record it.
+
+        ``grouped`` rows come from files of the same partitions and are not shuffled again.
+        """
         version = (self.latest_version() if self.exists() else None)
         version = 0 if version is None else version + 1
         folder = f"{VERSION_KEY}={version}"
         self._made.add(folder)
-        # A clone's rows are read from files that are grouped by partition already.
-        writer = (df if operation == "CLONE" else _balanced(df, partition_by)).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{folder}")
+        _store(df if grouped else _balanced(df, partition_by), f"{self.root}/{folder}", partition_by)
         num_rows = self._count_written([folder], df.schema, partition_by)
         return self._commit(version, operation, read_version, num_rows, df.schema, partition_by,
                             [folder], note)
 
-    def create(self, df: DataFrame, partition_by=(), operation: str = "CREATE") -> bool:
+    def create(self, df: DataFrame, partition_by=(), operation: str = "CREATE", grouped: bool = False) -> bool:
         """Store ``df`` as version 0 unless the table exists; True if written."""
         if self.exists() and self.latest_version() is not None:
             return False
-        self.write_version(df, operation, partition_by)
+        self.write_version(df, operation, partition_by, grouped=grouped)
         return True
 
-    def replace(self, df: DataFrame, partition_by=(), read_version=None) -> int:
+    def replace(self, df: DataFrame, partition_by=(), read_version=None, grouped: bool = False) -> int:
         """Replace rows and schema; the input may be read from this table."""
-        return self.write_version(df, "REPLACE", partition_by, read_version)
+        return self.write_version(df, "REPLACE", partition_by, read_version, grouped=grouped)
 
     def delete_where(self, predicate) -> int:
         """Remove rows whose predicate is TRUE; FALSE and NULL rows stay.
@@ -242,7 +244,7 @@ class VersionedTable:
             return self._commit(e["version"] + 1, "DELETE", e["version"], e["num_rows"],
                                 T.StructType.fromJson(json.loads(e["schema_json"])), parts,
                                 list(e["paths"]))
-        return self._replace_folders(self._read_folders(e, touched).where(~matches), touched, "DELETE")
+        return self._replace_folders(self._read_folders(e, touched).where(~matches), touched, "DELETE", grouped=True)
 
     def append(self, df: DataFrame, note: str | None = None, add_columns: bool = False) -> int:
         """Add rows as a new version that reuses every earlier data folder.
@@ -260,16 +262,14 @@ class VersionedTable:
         folder = f"{VERSION_KEY}={version}"
         self._made.add(folder)
         aligned = df.select(*[column(f.name).cast(f.dataType) for f in schema.fields])
-        writer = _balanced(aligned, parts).write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(f"{self.root}/{folder}")
+        _store(_balanced(aligned, parts), f"{self.root}/{folder}", parts)
         added = self._count_written([folder], schema, parts)
         return self._commit(version, "APPEND", e["version"], e["num_rows"] + added, schema,
                             parts, list(e["paths"]) + [folder], note)
 
     def rebuild_partitions(self, df: DataFrame, touched: list[dict],
-                           operation: str = "REPLACE PARTITIONS", note: str | None = None) -> int:
+                           operation: str = "REPLACE PARTITIONS", note: str | None = None,
+                           grouped: bool = False) -> int:
         """Replace only the partitions listed in ``touched`` with the rows of ``df``.
 
         ``df`` holds the complete new content of those partitions. The other
@@ -284,7 +284,7 @@ class VersionedTable:
             for column, value in values.items():
                 same = same & F.col(column).eqNullSafe(F.lit(value))
             listed = listed | same
-        return self._replace_folders(df, self._folders_with(listed), operation, note)
+        return self._replace_folders(df, self._folders_with(listed), operation, note, grouped)
 
     def _folders_with(self, condition) -> list[str]:
         """Partition folders of the latest version that hold rows meeting ``condition``."""
@@ -304,8 +304,7 @@ class VersionedTable:
         folder = f"{VERSION_KEY}={e['version'] + 1}"
         self._made.add(folder)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (aligned if grouped else _balanced(aligned, parts)).write.mode("overwrite").partitionBy(*parts).parquet(
-            f"{self.root}/{folder}")
+        _store(aligned if grouped else _balanced(aligned, parts), f"{self.root}/{folder}", parts)
         gone = set(replaced)
         folders = [p for p in self._partition_folders([*e["paths"], folder], len(parts)) if p not in gone]
         rows = (e["num_rows"] - self._count_written(replaced, schema, parts)
@@ -380,6 +379,21 @@ def _balanced(df: DataFrame, partition_by) -> DataFrame:
     return df
 
 
+def _store(df: DataFrame, folder: str, partition_by) -> None:
+    """Write a version's rows, each task with a few partitions open at once.
+
+    Otherwise Spark sorts every task's rows by partition first, which takes
+    memory for all of them.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, str(OPEN_PARTITIONS))
+    try:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    finally:
+        conf.set(name, before)
+
+
 def require_versioned(spark: SparkSession, root: str) -> VersionedTable:
     """Open a versioned table; a plain folder without history is refused untouched."""
     t = VersionedTable(spark, root)

@@ -1,10 +1,15 @@
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.plans import flights as fl
 from contrail.plans import status as st
+from contrail.plans.pipeline import Warehouse, build_silver_versions, land_bronze
 from contrail.schema import FLIGHT_COLUMNS
+from contrail.session import work_dir
+from contrail.sources.tables import read_input
 from contrail.sources.versioned import VersionError, VersionedTable, require_versioned
 from tests.compare import assert_frames_match, duck_rows
 
@@ -133,3 +138,15 @@ def test_status_stream_keeps_one_row_per_flight(spark, tmp_path):
         upsert_batch(t, reports.where(F.col("UPDATE_ID").isin(ids)))
     assert sorted((r.FLIGHT_ID, r.UPDATE_ID) for r in current_status(t).collect()) == [(1, 2), (2, 6), (3, 5)]
     assert t.read().count() == 3
+
+
+def test_rows_grouped_by_month_are_not_shuffled_again(spark, small_dir):
+    """Silver is made from bronze files that each hold one month, so that no version needs a shuffle."""
+    wh = Warehouse(spark, work_dir(spark, "grouped"))
+    flights = read_input(spark, small_dir, "flights")
+    land_bronze(wh.flights_bronze, flights, ["MONTH"])
+    with mock.patch("contrail.sources.versioned._balanced", side_effect=AssertionError("shuffled again")):
+        build_silver_versions(wh.flights_bronze, wh.flights_silver)
+    kept = flights.where("DEPARTURE_TIME IS NOT NULL AND ARRIVAL_TIME IS NOT NULL")
+    assert [wh.flights_silver.read(v).count() for v in (0, 1, 2)] == [flights.count(), kept.count(), kept.count()]
+    assert wh.flights_silver.read(1).exceptAll(kept).isEmpty()

@@ -58,8 +58,8 @@ class Warehouse:
 
 
 def land_bronze(table: VersionedTable, df: DataFrame, partition_by=()) -> VersionedTable:
-    """Store raw rows unchanged as version 0; a no-op when the table exists."""
-    table.create(df, partition_by, operation="CREATE")
+    """Store raw rows, read from files, unchanged as version 0; a no-op when the table exists."""
+    table.create(df, partition_by, operation="CREATE", grouped=True)
     return table
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.session import list_dir, path_exists, remove_dir
-from contrail.sources.tables import partition_inventory
+from contrail.sources.tables import partition_inventory, write_parquet
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -42,8 +42,6 @@ HISTORY_SCHEMA = T.StructType(
 # Folder key of a version's data; partition discovery reads it as a column,
 # which is dropped again, so it must not be a name a table would use.
 VERSION_KEY = "contrail_version"
-#: How many partitions a task writes side by side before it sorts the rest of its rows.
-OPEN_PARTITIONS = 4
 
 
 def column(name: str) -> Column:
@@ -204,13 +202,14 @@ class VersionedTable:
     ) -> int:
         """Store ``df`` in full as the next version and record it.
 
-        ``grouped`` rows come from files of the same partitions and are not shuffled again.
+        ``grouped`` rows come from files, in tasks that hold a good share of each of
+        their partitions, and are not shuffled.
         """
         version = (self.latest_version() if self.exists() else None)
         version = 0 if version is None else version + 1
         folder = f"{VERSION_KEY}={version}"
         self._made.add(folder)
-        _store(df if grouped else _balanced(df, partition_by), f"{self.root}/{folder}", partition_by)
+        write_parquet(df if grouped else _balanced(df, partition_by), f"{self.root}/{folder}", partition_by)
         num_rows = self._count_written([folder], df.schema, partition_by)
         return self._commit(version, operation, read_version, num_rows, df.schema, partition_by,
                             [folder], note)
@@ -262,7 +261,7 @@ class VersionedTable:
         folder = f"{VERSION_KEY}={version}"
         self._made.add(folder)
         aligned = df.select(*[column(f.name).cast(f.dataType) for f in schema.fields])
-        _store(_balanced(aligned, parts), f"{self.root}/{folder}", parts)
+        write_parquet(_balanced(aligned, parts), f"{self.root}/{folder}", parts)
         added = self._count_written([folder], schema, parts)
         return self._commit(version, "APPEND", e["version"], e["num_rows"] + added, schema,
                             parts, list(e["paths"]) + [folder], note)
@@ -304,7 +303,7 @@ class VersionedTable:
         folder = f"{VERSION_KEY}={e['version'] + 1}"
         self._made.add(folder)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        _store(aligned if grouped else _balanced(aligned, parts), f"{self.root}/{folder}", parts)
+        write_parquet(aligned if grouped else _balanced(aligned, parts), f"{self.root}/{folder}", parts)
         gone = set(replaced)
         folders = [p for p in self._partition_folders([*e["paths"], folder], len(parts)) if p not in gone]
         rows = (e["num_rows"] - self._count_written(replaced, schema, parts)
@@ -379,21 +378,6 @@ def _balanced(df: DataFrame, partition_by) -> DataFrame:
     return df
 
 
-def _store(df: DataFrame, folder: str, partition_by) -> None:
-    """Write a version's rows, each task with a few partitions open at once.
-
-    Otherwise Spark sorts every task's rows by partition first, which takes
-    memory for all of them.
-    """
-    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    before = conf.get(name)
-    conf.set(name, str(OPEN_PARTITIONS))
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
-    finally:
-        conf.set(name, before)
-
-
 def require_versioned(spark: SparkSession, root: str) -> VersionedTable:
     """Open a versioned table; a plain folder without history is refused untouched."""
     t = VersionedTable(spark, root)

@@ -150,3 +150,12 @@ def test_rows_grouped_by_month_are_not_shuffled_again(spark, small_dir):
     kept = flights.where("DEPARTURE_TIME IS NOT NULL AND ARRIVAL_TIME IS NOT NULL")
     assert [wh.flights_silver.read(v).count() for v in (0, 1, 2)] == [flights.count(), kept.count(), kept.count()]
     assert wh.flights_silver.read(1).exceptAll(kept).isEmpty()
+
+
+def test_rows_read_from_files_are_stored_without_a_shuffle(spark, small_dir):
+    wh = Warehouse(spark, work_dir(spark, "landed"))
+    flights = read_input(spark, small_dir, "flights")
+    with mock.patch("contrail.sources.versioned._balanced", side_effect=AssertionError("shuffled")):
+        land_bronze(wh.flights_bronze, flights, ["MONTH"])
+    assert wh.flights_bronze.read().exceptAll(flights).isEmpty()
+    assert wh.flights_bronze.entry()["num_rows"] == flights.count()

@@ -315,7 +315,7 @@ def flight_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = land_bronze(_warehouse(spark, "flight_status_upsert").flights_bronze,
                         _t(spark, tables_dir, "flights"), ["MONTH"])
     merged = status_upsert(table.read(), _t(spark, tables_dir, "flight_updates"))
-    table.write_version(merged, "MERGE", ["MONTH"], read_version=table.latest_version())
+    table.write_version(merged, "MERGE", ["MONTH"], read_version=table.latest_version(), grouped=True)
     return table.read()
 
 

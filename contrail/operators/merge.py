@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.keys import bounded_broadcast
+from contrail.operators.keys import BROADCAST_ROW_LIMIT, bounded_broadcast
+
+#: Bits of the key filter for each source row; about one other key in sixteen passes it.
+KEY_BITS = 16
+#: The filter goes to every task, so it has no more bits than this (32 MB).
+MAX_KEY_BITS = 1 << 28
+PAGE_BITS = 1 << 15
 
 
 class MergeConflictError(ValueError):
@@ -22,14 +28,40 @@ def assert_unique_keys(source: DataFrame, on: str) -> None:
         raise MergeConflictError(f"several source rows match {on} = {dup[0][on]}")
 
 
+def split_by_keys(target: DataFrame, source: DataFrame, on: str,
+                  max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ``target`` that may match a key of ``source``, and the rows that surely do not.
+
+    A join with a large source shuffles the target. So that only few of its rows
+    are shuffled, a bitmap of the source's hashed keys goes to every task first.
+    A source of at most ``max_rows`` rows can be sent whole, and nothing is split.
+    """
+    rows = source.count()
+    if rows <= max_rows or source.schema[on].dataType != target.schema[on].dataType:
+        return target, None
+    bits = min(MAX_KEY_BITS, KEY_BITS * rows)
+
+    def place(key: str):
+        return F.pmod(F.xxhash64(key), F.lit(bits))
+
+    pages = source.where(F.col(on).isNotNull()).select(place(on).alias("at")).groupBy(
+        F.expr(f"at div {PAGE_BITS}").alias("_m_page")).agg(
+        F.bitmap_construct_agg(F.col("at") % PAGE_BITS).alias("_m_bits"))
+    marked = target.withColumn("_m_at", place(on)).join(
+        F.broadcast(pages), F.expr(f"_m_at div {PAGE_BITS}") == F.col("_m_page"), "left")
+    byte = F.conv(F.hex(F.expr(f"substring(_m_bits, cast(_m_at % {PAGE_BITS} div 8 + 1 as int), 1)")), 16, 10)
+    may = F.coalesce(F.col(on).isNotNull() & (F.getbit(byte.cast("bigint"), (F.col("_m_at") % 8).cast("int")) == 1), F.lit(False))
+    return marked.where(may).select(*target.columns), marked.where(~may).select(*target.columns)
+
+
 def _shared_keys(target: DataFrame, source: DataFrame, on: str) -> DataFrame:
     """The distinct keys of the target that the source's ``_m_key`` has too; no others are shuffled."""
     return target.select(F.col(on).alias("_m_key")).join(
         bounded_broadcast(source.select("_m_key")), "_m_key", "left_semi").distinct()
 
 
-def merge(target: DataFrame, source: DataFrame, on: str,
-          update_columns: Sequence[str]) -> DataFrame:
+def merge(target: DataFrame, source: DataFrame, on: str, update_columns: Sequence[str],
+          max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Upsert ``source`` into ``target`` on the key ``on``.
 
     Matching target rows take ``update_columns`` from the source (a NULL in
@@ -39,16 +71,18 @@ def merge(target: DataFrame, source: DataFrame, on: str,
 
     Planned as a left join of the target with the source plus an anti join of
     the source against those of its keys that the target has, so the wide
-    target is joined without a full outer join and, when the source is small
-    enough, without being shuffled at all.
+    target is joined without a full outer join. When the source has at most
+    ``max_rows`` rows, the target is not shuffled at all, else only those of its
+    rows that may match.
     """
     assert_unique_keys(source, on)
+    target, untouched = split_by_keys(target, source, on, max_rows)
     update_columns = list(update_columns)
     src = source.select(
         F.col(on).alias("_m_key"), F.lit(True).alias("_m_hit"),
         *[F.col(c).alias(f"_m_{c}") for c in update_columns],
     )
-    joined = target.join(bounded_broadcast(src), F.col(on) == F.col("_m_key"), "left")
+    joined = target.join(bounded_broadcast(src, max_rows), F.col(on) == F.col("_m_key"), "left")
     updated = joined.select(*[
         F.when(F.col("_m_hit"), F.col(f"_m_{c}")).otherwise(F.col(c)).alias(c)
         if c in update_columns else F.col(c)
@@ -62,7 +96,8 @@ def merge(target: DataFrame, source: DataFrame, on: str,
         else F.lit(None).cast(types[c]).alias(c)
         for c in target.columns
     ])
-    return updated.unionByName(inserted)
+    merged = updated.unionByName(inserted)
+    return merged if untouched is None else untouched.unionByName(merged)
 
 
 def classify_changes(target: DataFrame, source: DataFrame, on: str) -> DataFrame:

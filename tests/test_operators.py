@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators.dedup import latest_per_key
 from contrail.operators.keys import lookup_key, with_surrogate_key
-from contrail.operators.merge import MergeConflictError, classify_changes, merge
+from contrail.operators.merge import MergeConflictError, classify_changes, merge, split_by_keys
 from contrail.sources.versioned import VersionedTable
 
 TARGET = "id bigint, x string, y double, z string"
@@ -31,6 +31,18 @@ def test_merge_updates_listed_columns_and_inserts(spark):
                        (3, "insert")]
 
 
+def test_merge_with_a_large_source_joins_only_rows_that_may_match(spark):
+    target = spark.range(5000).selectExpr("id", "'old' AS x", "0D AS y", "'keep' AS z").unionByName(
+        spark.createDataFrame([(None, "n", 0.0, "nullkey"), (40, "twice", 0.0, "keep")], TARGET))
+    source = spark.range(0, 8000, 40).selectExpr("id", "'new' AS x", "1D AS y")
+    may, untouched = split_by_keys(target, source, "id", max_rows=10)
+    assert may.join(source, "id").count() == 126 and may.count() < 800
+    assert may.count() + untouched.count() == target.count()
+    assert split_by_keys(target, source, "id")[1] is None
+    got, want = merge(target, source, "id", ["x", "y"], max_rows=10), merge(target, source, "id", ["x", "y"])
+    assert got.count() == want.count() == 5077 and got.exceptAll(want).isEmpty()
+
+
 def test_merge_conflict_is_an_error_and_writes_nothing(spark, tmp_path):
     t = VersionedTable(spark, str(tmp_path / "t"))
     t.create(spark.createDataFrame([(1, "a", 1.0, "z")], TARGET))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import ntz_literal
 from contrail.operators.keys import bounded_broadcast
-from contrail.operators.merge import merge
+from contrail.operators.merge import merge, split_by_keys
 from contrail.plans import flights as fl
 from contrail.plans.status import latest_reports
 from contrail.schema import STATUS_COLUMNS
@@ -319,7 +319,7 @@ def _in_months(months) -> Column:
 
 def store_layers(wh: Warehouse, flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> None:
     """Store flights, both dimensions, silver and the fact by month; what exists stays."""
-    wh.table("flights").create(flights, ["MONTH"])
+    land_bronze(wh.table("flights"), flights, ["MONTH"])
     wh.table("airlines_dim").create(fl.dim_airlines(airlines))
     wh.table("airports_dim").create(fl.dim_airports(airports))
     carry_changes(wh)
@@ -344,15 +344,16 @@ def apply_status_reports(wh: Warehouse, updates: DataFrame, stop_after: str | No
     """
     flights, reports = wh.table("flights"), materialize(latest_reports(updates))
     stored = flights.read()
+    reported, _ = split_by_keys(stored, reports, "FLIGHT_ID")
     new = reports.select("FLIGHT_ID", F.struct(*STATUS_COLUMNS).alias("reported"))
-    changed = stored.select("FLIGHT_ID", "MONTH", F.struct(*STATUS_COLUMNS).alias("status")).join(
+    changed = reported.select("FLIGHT_ID", "MONTH", F.struct(*STATUS_COLUMNS).alias("status")).join(
         bounded_broadcast(new), "FLIGHT_ID").where(~F.col("status").eqNullSafe(F.col("reported")))
     months = {r.MONTH for r in changed.select("MONTH").distinct().collect()}
-    if not reports.join(stored.select("FLIGHT_ID"), "FLIGHT_ID", "left_anti").isEmpty():
+    if not reports.join(reported.select("FLIGHT_ID"), "FLIGHT_ID", "left_anti").isEmpty():
         months.add(None)
     if months:
         merged = merge(stored, reports, "FLIGHT_ID", STATUS_COLUMNS).where(_in_months(months))
-        flights.rebuild_partitions(merged, [{"MONTH": m} for m in months], "MERGE")
+        flights.rebuild_partitions(merged, [{"MONTH": m} for m in months], "MERGE", grouped=True)
     if stop_after != "flights":
         carry_changes(wh, stop_after)
     return wh.table("fact")

@@ -331,18 +331,18 @@ class VersionedTable:
         parts = list(e["partition_by"] or [])
         if not parts:
             raise VersionError("merging files needs a partitioned table")
-        listed = partition_inventory(self.read(with_file_metadata=True), parts).withColumn(
-            "files", F.ceil(F.col("NUM_BYTES") / file_bytes)).where("NUM_FILES > files").select(*parts, "files").collect()
-        many, files = F.lit(False), F.lit(1)
+        place = F.regexp_extract("_metadata.file_path", f"{VERSION_KEY}=[0-9]+/(.*)/[^/]*$", 1)
+        stored = self.read(with_file_metadata=True).select("_metadata", place.alias("place"))
+        listed = partition_inventory(stored, ["place"]).withColumn(
+            "files", F.ceil(F.col("NUM_BYTES") / file_bytes)).where("NUM_FILES > files").collect()
+        folders: dict[str, list[str]] = {unquote(row.place): [] for row in listed}
+        for folder in self._partition_folders(e["paths"], len(parts)):
+            folders.get(folder.split("/", 1)[1], []).append(folder)
+        # A task reads some files of one partition and writes one, so no rows are shuffled or sorted.
+        rows = self._read_folders(e, [])
         for row in listed:
-            own = F.lit(True)
-            for column in parts:
-                own = own & F.col(column).eqNullSafe(F.lit(row[column]))
-            many, files = many | own, F.when(own, row.files).otherwise(files)
-        replaced = self._folders_with(many) if listed else []
-        rows = self._read_folders(e, replaced)
-        rows = rows.repartition(*parts, F.pmod(F.xxhash64(*rows.columns), files))
-        return self._replace_folders(rows, replaced, "COMPACT", grouped=True)
+            rows = rows.unionByName(self._read_folders(e, folders[unquote(row.place)]).coalesce(row.files))
+        return self._replace_folders(rows, sum(folders.values(), []), "COMPACT", grouped=True)
 
     def remove_outdated(self) -> list[str]:
         """Delete the data that only outdated versions use, as far as this object wrote it.

@@ -1,6 +1,7 @@
 """Changes that travel through stored layers, stored summaries, and upkeep of stored tables."""
 
 import bisect
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,15 @@ def test_upkeep_leaves_files_of_earlier_runs(spark, tmp_path):
     later.compact()
     assert later.remove_outdated() == ["contrail_version=0/MONTH=1", "contrail_version=1/MONTH=1"]
     assert len(list((tmp_path / "t").glob("contrail_version=[01]/MONTH=1"))) == 2
+
+
+def test_merging_files_moves_no_rows_between_tasks(spark, tmp_path):
+    table, rows = VersionedTable(spark, str(tmp_path / "t")), spark.range(60).selectExpr("id", "cast(id % 6 AS int) AS MONTH")
+    table.create(rows, ["MONTH"])
+    table.append(rows)
+    with mock.patch.object(VersionedTable, "_replace_folders", autospec=True,
+                           side_effect=VersionedTable._replace_folders) as stored:
+        table.compact()
+    assert "Exchange" not in stored.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    assert len(list((tmp_path / "t").glob("contrail_version=2/MONTH=*/*.parquet"))) == 6
+    assert sorted(table.read().collect()) == sorted(rows.union(rows).collect())

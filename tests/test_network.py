@@ -101,3 +101,15 @@ def test_a_shuffled_chain_settles_in_few_rounds(spark, monkeypatch):
 
 def test_components_of_no_edges_are_empty(spark):
     assert connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def test_a_small_graph_is_stored_in_few_files(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = connected_components(spark.range(50).selectExpr("id AS src", "id + 1 AS dst"))
+        assert found.rdd.getNumPartitions() == 1
+        assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(51)}
+    finally:
+        spark.conf.set(merging, before)

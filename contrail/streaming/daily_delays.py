@@ -38,7 +38,8 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     on_time = F.coalesce(F.col("RECEIVED_AT") < F.col("_deadline"), F.lit(False))
     batch = batch.persist()
     try:
-        batch.where(~on_time).drop("_deadline").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+        # Few records are late; without the hint each partition of the batch writes a file for its own.
+        batch.where(~on_time).drop("_deadline").hint("rebalance").write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
         batch.where(on_time).groupBy("ORIGIN_AIRPORT", "FLIGHT_DATE").agg(
             F.count(F.lit(1)).alias("records"),
             F.sum("DEPARTURE_DELAY").alias("delay_sum"),
@@ -51,7 +52,11 @@ def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 def start_daily_delays(spark: SparkSession, source_dir: str, schema: str, root: str,
                        checkpoint_dir: str, available_now: bool = False,
                        files_per_batch: int = 1, repeat_days: int = REPEAT_DAYS) -> StreamingQuery:
-    """Start aggregating flight records that land in ``source_dir`` into ``root``."""
+    """Start aggregating flight records that land in ``source_dir`` into ``root``.
+
+    Every micro-batch updates all partitions of the stored ids, however few records
+    it has, so a large backlog is read faster with more ``files_per_batch``.
+    """
     records = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                .parquet(source_dir)
                .select("FLIGHT_ID", "YEAR", "MONTH", "DAY", "ORIGIN_AIRPORT", "DEPARTURE_DELAY",

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from contrail.session import work_dir, write_text
+from contrail.session import list_dir, work_dir, write_text
 from contrail.streaming import csv_ingest, daily_delays
 
 #: The columns of flight records that the stream reads.
@@ -59,3 +59,12 @@ def test_a_replayed_batch_counts_once(spark):
         daily_delays.write_batch(rows, 0, root)
     assert [tuple(r)[2:] for r in daily_delays.daily_delays(spark, root).collect()] == [(1, 10.0)]
     assert spark.read.parquet(f"{root}/late").count() == 1
+
+
+def test_late_records_of_a_batch_share_a_file(spark):
+    root = work_dir(spark, "late")
+    rows = spark.createDataFrame(
+        [(i, 2025, 3, 1, "AAA", 10, dt.datetime(2025, 3, 30)) for i in range(80)], DELIVERED).repartition(8)
+    daily_delays.write_batch(daily_delays.with_deadline(rows), 0, root)
+    assert spark.read.parquet(f"{root}/late").count() == 80
+    assert len([n for n in list_dir(spark, f"{root}/late/batch=0") if n.startswith("part-")]) == 1
